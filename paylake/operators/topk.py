@@ -1,0 +1,9 @@
+"""Top-k: a global sort with a limit plans as TakeOrderedAndProject (per-partition heaps, no full sort)."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
+    return df.orderBy(*order).limit(k)
