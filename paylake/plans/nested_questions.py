@@ -25,13 +25,14 @@ def underpaid_overtime_records(nested: DataFrame) -> DataFrame:
     ot, hours, base = comp("total_overtime_paid"), comp("overtime_hours"), comp("base_salary")
     kept = nested.where((hours > 0) & (base > 0)).where(
         ot * F.lit(2080) < F.lit(1.5).cast("decimal(2,1)") * base * hours)  # exact: ot/h < base/2080*1.5
-    hourly = base / F.lit(2080)
+    # The filter above is exact; the reported rates are doubles.
+    hourly = base.cast("double") / F.lit(2080.0)
     return kept.select(
         F.col("employee_id").cast("string").alias("employee_id"), AGENCY.alias("agency_name"),
         TITLE.alias("title"), base.alias("base_salary"), hours.alias("overtime_hours"),
-        ot.alias("total_overtime_paid"), hourly.cast("double").alias("hourly_rate"),
-        (hourly * F.lit(1.5).cast("decimal(2,1)")).cast("double").alias("expected_ot_rate"),
-        (ot / hours).cast("double").alias("actual_ot_rate"))
+        ot.alias("total_overtime_paid"), hourly.alias("hourly_rate"),
+        (hourly * F.lit(1.5)).alias("expected_ot_rate"),
+        (ot.cast("double") / hours.cast("double")).alias("actual_ot_rate"))
 
 
 def title_avg_overtime_top10(nested: DataFrame, min_records: int = 100, limit: int = 10) -> DataFrame:
