@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from paylake.functions.agg import double_avg
 
-AGENCY = F.col("agency_snapshot.agency_name")
-TITLE = F.col("title_snapshot.title_description")
+def agency():
+    return F.col("agency_snapshot.agency_name")
+
+
+def title():
+    return F.col("title_snapshot.title_description")
 
 
 def comp(field: str):
@@ -28,15 +32,15 @@ def underpaid_overtime_records(nested: DataFrame) -> DataFrame:
     # The filter above is exact; the reported rates are doubles.
     hourly = base.cast("double") / F.lit(2080.0)
     return kept.select(
-        F.col("employee_id").cast("string").alias("employee_id"), AGENCY.alias("agency_name"),
-        TITLE.alias("title"), base.alias("base_salary"), hours.alias("overtime_hours"),
+        F.col("employee_id").cast("string").alias("employee_id"), agency().alias("agency_name"),
+        title().alias("title"), base.alias("base_salary"), hours.alias("overtime_hours"),
         ot.alias("total_overtime_paid"), hourly.alias("hourly_rate"),
         (hourly * F.lit(1.5)).alias("expected_ot_rate"),
         (ot.cast("double") / hours.cast("double")).alias("actual_ot_rate"))
 
 
 def title_avg_overtime_top10(nested: DataFrame, min_records: int = 100, limit: int = 10) -> DataFrame:
-    agg = (nested.where(comp("total_overtime_paid") > 0).groupBy(TITLE.alias("title_description"))
+    agg = (nested.where(comp("total_overtime_paid") > 0).groupBy(title().alias("title_description"))
            .agg(F.count("*").alias("payroll_record_count"),
                 double_avg(comp("total_overtime_paid")).alias("avg_overtime_paid"))
            .where(F.col("payroll_record_count") >= min_records))
@@ -44,7 +48,7 @@ def title_avg_overtime_top10(nested: DataFrame, min_records: int = 100, limit: i
 
 
 def agency_overtime_hours_per_head(nested: DataFrame) -> DataFrame:
-    agg = nested.groupBy(AGENCY.alias("agency")).agg(
+    agg = nested.groupBy(agency().alias("agency")).agg(
         F.sum(comp("overtime_hours")).cast("decimal(20,2)").alias("total_ot_hours"),
         F.sum(comp("total_overtime_paid")).alias("total_ot_paid"), headcount().alias("headcount"))
     return agg.withColumn("ot_hours_per_employee", F.col("total_ot_hours").cast("double") / F.col("headcount")) \
@@ -52,7 +56,7 @@ def agency_overtime_hours_per_head(nested: DataFrame) -> DataFrame:
 
 
 def title_avg_overtime_paid(nested: DataFrame, min_records: int = 100) -> DataFrame:
-    agg = (nested.where(comp("total_overtime_paid") > 0).groupBy(TITLE.alias("title"))
+    agg = (nested.where(comp("total_overtime_paid") > 0).groupBy(title().alias("title"))
            .agg(double_avg(comp("total_overtime_paid")).alias("avg_ot_pay"),
                 F.sum(comp("total_overtime_paid")).alias("total_ot_pay"), F.count("*").alias("headcount"))
            .where(F.col("headcount") >= min_records))
@@ -60,13 +64,13 @@ def title_avg_overtime_paid(nested: DataFrame, min_records: int = 100) -> DataFr
 
 
 def agency_overtime_headcount(nested: DataFrame) -> DataFrame:
-    agg = nested.groupBy(AGENCY.alias("agency")).agg(
+    agg = nested.groupBy(agency().alias("agency")).agg(
         F.sum(comp("total_overtime_paid")).alias("total_ot_paid"), headcount().alias("headcount"))
     return agg.orderBy(F.desc("total_ot_paid"), "agency")
 
 
 def agency_overtime_ratio(nested: DataFrame) -> DataFrame:
-    agg = (nested.groupBy(AGENCY.alias("agency")).agg(
+    agg = (nested.groupBy(agency().alias("agency")).agg(
         F.sum(comp("total_overtime_paid")).alias("total_ot_paid"),
         F.sum(comp("regular_gross_paid")).alias("total_regular_gross"))
         .where(F.col("total_regular_gross") > 0))
@@ -86,7 +90,7 @@ def fiscal_year_spend_headcount(nested: DataFrame) -> DataFrame:
 
 def title_avg_compensation_positive(nested: DataFrame, min_records: int = 100) -> DataFrame:
     agg = (nested.where((comp("total_compensation") > 0) & (comp("pay_basis") == "PER ANNUM"))
-           .groupBy(TITLE.alias("title"))
+           .groupBy(title().alias("title"))
            .agg(double_avg(comp("total_compensation")).alias("avg_total_compensation"),
                 double_avg(comp("base_salary")).alias("avg_base_salary"),
                 double_avg(comp("total_overtime_paid")).alias("avg_ot_paid"),
@@ -96,7 +100,7 @@ def title_avg_compensation_positive(nested: DataFrame, min_records: int = 100) -
 
 
 def agency_compensation_per_head(nested: DataFrame) -> DataFrame:
-    agg = nested.groupBy(AGENCY.alias("agency")).agg(
+    agg = nested.groupBy(agency().alias("agency")).agg(
         F.sum(comp("total_compensation")).alias("total_compensation"),
         F.sum(comp("regular_gross_paid")).alias("total_regular_gross"),
         F.sum(comp("total_overtime_paid")).alias("total_ot_paid"),
