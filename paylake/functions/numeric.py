@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paylake.functions.text import _col, na_to_null, strip_ws
-from paylake.schemas import HOURS_TYPE, MONEY_NULL_WORDS, MONEY_TYPE
+from paylake.schemas import HOURS_TYPE, MONEY_TYPE
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -18,21 +18,20 @@ def is_decimal_text(c: Column) -> Column:
 
 def _parse(text: Column, dtype: str, fill) -> Column:
     # The pattern guard keeps words Spark would otherwise read (Infinity, NaN, 12d) out of the cast.
-    parsed = F.when(is_decimal_text(text), text).try_cast(dtype)
+    parsed = F.when(is_decimal_text(text), text.try_cast(dtype))
     fill_col = F.lit(fill).cast(dtype)
     return F.coalesce(parsed, fill_col) if fill is not None else parsed
 
 
 def money_text(c: str | Column) -> Column:
     """Raw money text with '$' and ',' removed and white space trimmed (null for missing words)."""
-    return strip_ws(F.regexp_replace(na_to_null(_col(c)), r"[$,]", ""))
+    return strip_ws(F.translate(na_to_null(_col(c)), "$,", ""))
 
 
 def clean_money(c: str | Column, fill=0, dtype: str = MONEY_TYPE) -> Column:
     """Raw money text to an exact amount rounded half up to cents; missing or unreadable gives ``fill``."""
-    text = money_text(c)
-    text = F.when(text.isin(MONEY_NULL_WORDS), F.lit(None).cast("string")).otherwise(text)
-    return _parse(text, dtype, fill)
+    # Null words ('', 'nan', 'None', ...) fail the number pattern, so they fall to ``fill`` as well.
+    return _parse(money_text(c), dtype, fill)
 
 
 def clean_hours(c: str | Column, fill=0, dtype: str = HOURS_TYPE) -> Column:

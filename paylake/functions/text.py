@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from paylake.schemas import HEADER_RENAMES, NA_TOKENS, TEXT_NULL_WORDS
 
-# One white-space character (Java regex, Unicode-aware).
-WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
-_EDGES = rf"(?U)^{WS}+|{WS}+$"
-_INNER = rf"(?U){WS}+"
+# Unicode white space: the characters Python's str.isspace() accepts (ASCII controls, separators,
+# next line, no-break space and the wide spaces), listed in code-point order.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_OTHER_WS = WHITESPACE.replace(" ", "")
+# A run of those characters as a Java regular expression (the same set, written as ranges).
+_RUN = r"[\t-\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
 def _col(c: str | Column) -> Column:
@@ -25,8 +31,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def strip_upper(c: str | Column, fill: str | None = None) -> Column:
@@ -47,9 +53,12 @@ def clean_text(c: str | Column, fill: str = "UNKNOWN") -> Column:
     Null or a missing-value word gives ``fill``; otherwise trim, upper-case and collapse inner white
     space to one space; an empty result or a null word (NAN, NONE, NULL) gives ``fill``.
     """
-    c = na_to_null(c)
-    collapsed = F.regexp_replace(F.upper(strip_ws(c)), _INNER, " ")
-    return F.when(c.isNull() | collapsed.isin(TEXT_NULL_WORDS), F.lit(fill)).otherwise(collapsed)
+    # Every white-space character becomes a plain space (a character map), so a plain trim strips the
+    # edges and only values holding a double space need the (slower) regular-expression collapse.
+    spaced = F.trim(F.translate(na_to_null(c), _OTHER_WS, " " * len(_OTHER_WS)))
+    upper = F.upper(spaced)
+    collapsed = F.when(F.instr(upper, "  ") > 0, F.regexp_replace(upper, " {2,}", " ")).otherwise(upper)
+    return F.coalesce(F.when(~collapsed.isin(TEXT_NULL_WORDS), collapsed), F.lit(fill))
 
 
 def clean_middle_initial(c: str | Column) -> Column:
