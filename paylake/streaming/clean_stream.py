@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylake.operators.joins import broadcast_if_small
+from paylake.operators.joins import is_small
 from paylake.plans.cleaning import clean_rows
 from paylake.schemas import CLEANED_COLUMNS, STUDY_YEARS
 from paylake.sources.sinks import _fs
@@ -89,11 +89,15 @@ def process_landed_batch(batch: DataFrame, batch_id: int, target_root: str, tota
     cleaned = clean_rows(batch, years).distinct()
     earlier = _read_attempts(spark, _committed_attempts(spark, target_root, before=batch_id),
                              cleaned.schema).select(*CLEANED_COLUMNS)
-    small = broadcast_if_small(cleaned)
+    # The earlier rows matching the batch are distinct and at most as many as the batch's, so both
+    # hints rest on one size check of the batch.
+    batch_small = is_small(cleaned)
+    small = F.broadcast(cleaned) if batch_small else cleaned
     cond = reduce(lambda a, b: a & b, [earlier[c].eqNullSafe(small[c]) for c in CLEANED_COLUMNS])
     seen = earlier.join(small, cond, "left_semi")
-    cond2 = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(seen[c]) for c in CLEANED_COLUMNS])
-    new_rows = cleaned.join(F.broadcast(seen), cond2, "left_anti")
+    seen_side = F.broadcast(seen) if batch_small else seen
+    cond2 = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(seen_side[c]) for c in CLEANED_COLUMNS])
+    new_rows = cleaned.join(seen_side, cond2, "left_anti")
     attempt = f"attempt-{uuid.uuid4().hex}"
     if not target_done:
         new_rows.sortWithinPartitions("fiscal_year").write.mode("errorifexists").parquet(
