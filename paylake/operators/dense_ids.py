@@ -3,12 +3,12 @@
 A global ``row_number()`` window moves every row into a single partition. Instead:
 
 1. optionally range-partition and sort by the order columns (the order defines the numbering);
-2. materialize with a reliable ``checkpoint()`` so partition contents are fixed (range bounds come from
-   sampling and could differ between evaluations);
+2. tag each row with ``monotonically_increasing_id`` (upper bits the partition index, lower bits the row
+   position) and write the rows once as a Parquet work table in the shared folder, so the tags are data
+   and cannot change on a later evaluation (range bounds come from sampling and could differ);
 3. count rows per partition (one small row per partition reaches the driver);
-4. number rows as ``partition offset + position in partition`` using ``monotonically_increasing_id``,
-   whose upper bits are the partition index and lower bits the row position, joined to the broadcast
-   offsets table whose size is the partition count.
+4. number rows as ``partition offset + position in partition``, joined to the broadcast offsets table
+   whose size is the partition count.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.session import ensure_checkpoint_dir
+from paylake.sources.sinks import materialize
 
 _POS_BITS = 33
 
@@ -33,13 +33,12 @@ def assign_dense_ids(
     """Add ``id_col`` = 1..n. With ``order_cols`` ids follow ascending order of those columns
     (a total order is needed for a unique answer); without, the assignment is arbitrary but dense."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     if order_cols:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols]).sortWithinPartitions(
             *[F.col(c).asc_nulls_first() for c in order_cols]
         )
-    fixed = df.withColumn("_mono", F.monotonically_increasing_id()).checkpoint(eager=True)
+    fixed = materialize(df.withColumn("_mono", F.monotonically_increasing_id()), "dense-ids")
     with_part = fixed.withColumn("_part", F.shiftright("_mono", _POS_BITS))
     counts = with_part.groupBy("_part").count().collect()
     counts = sorted((int(r["_part"]), int(r["count"])) for r in counts)

@@ -20,7 +20,7 @@ from paylake.schemas import (
     CLEANED_COLUMNS, HOURS_TYPE, MONEY_TYPE, NEGATIVE_CHECK_COLUMNS, PROFILE_NUMERIC_COLUMNS, STUDY_YEARS,
 )
 from paylake.sources.raw import standardize_headers
-from paylake.sources.sinks import write_snapshot
+from paylake.sources.sinks import materialize, write_snapshot
 
 # Raw source column of each cleaned text column.
 TEXT_SOURCES = {
@@ -160,20 +160,27 @@ def run_clean_job(extract: DataFrame, out_root: str, years=STUDY_YEARS, drop_neg
     """Clean the extract and publish it as a new snapshot of the cleaned table, partitioned by fiscal
     year; returns the run report (dedup counts, rows per year, missing start dates, negatives).
 
-    The rows are cleaned once and materialized with ``checkpoint()`` in the shared folder, so the
-    written table and every report line come from the same rows. A stopped run leaves no committed
-    snapshot, and a rerun publishes a complete new one."""
+    The rows are cleaned once and grouped into distinct rows with their repeat counts (partial
+    aggregation on the map side collapses a heavily repeated row before the shuffle). That grouped
+    table is written once as a work table in the shared folder: the published snapshot and every
+    report line are computed from it, so they all describe the same rows. A stopped run leaves no
+    committed snapshot, and a rerun publishes a complete new one."""
     extract = standardize_headers(extract) if any(c != c.strip().lower() for c in extract.columns) else extract
-    rows = clean_rows(extract, years, drop_negative).checkpoint(eager=True)
-    cleaned = dedup_exact(rows)
-    path = write_snapshot(cleaned, out_root, partition_by=["fiscal_year"])
+    counted = materialize(
+        clean_rows(extract, years, drop_negative).groupBy(*CLEANED_COLUMNS).agg(F.count("*").alias("_repeats")),
+        "clean-work")
+    path = write_snapshot(counted.select(*CLEANED_COLUMNS), out_root, partition_by=["fiscal_year"])
+    repeats = F.col("_repeats")
+    totals = counted.agg(
+        F.sum(repeats).cast("bigint").alias("rows_before"), F.count("*").cast("bigint").alias("rows_after"),
+        F.count_if(F.col("agency_start_date").isNull()).cast("bigint").alias("missing_start_date"),
+        *[F.sum(F.when(F.col(c) < 0, repeats).otherwise(0)).cast("bigint").alias(c)
+          for c in PROFILE_NUMERIC_COLUMNS]).first()
+    report = [("rows_before", None, totals["rows_before"]), ("rows_after", None, totals["rows_after"]),
+              ("rows_removed", None, totals["rows_before"] - totals["rows_after"])]
+    report += [("rows_in_year", str(r["fiscal_year"]), int(r["row_count"])) for r in year_counts(counted).collect()]
+    report += [("missing_start_date", None, totals["missing_start_date"])]
+    report += [("negative_values", c, totals[c]) for c in PROFILE_NUMERIC_COLUMNS]
     spark = extract.sparkSession
-    written = spark.read.parquet(path)
-    dedup = dedup_report(rows).first()
-    report = [("rows_before", None, int(dedup["rows_before"])), ("rows_after", None, int(dedup["rows_after"])),
-              ("rows_removed", None, int(dedup["rows_removed"]))]
-    report += [("rows_in_year", str(r["fiscal_year"]), int(r["row_count"])) for r in year_counts(written).collect()]
-    report += [("missing_start_date", None, int(missing_start_dates(written).first()["missing_start_date"]))]
-    report += [("negative_values", r["column_name"], int(r["negative_count"])) for r in negative_counts(rows).collect()]
     return spark.createDataFrame(report, "measure string, detail string, value bigint").withColumn(
         "snapshot", F.lit(path))

@@ -14,6 +14,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paylake.session import new_run_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -55,6 +57,15 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     return path
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet work table in a fresh folder under the shared checkpoint folder and read it
+    back. This cuts lineage like ``checkpoint()``, fixes the rows for every later use, and survives lost
+    executors; writing columnar Parquet once is cheaper than checkpointing serialized rows."""
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed snapshot of the table at ``root``."""
     path = latest_snapshot(spark, root)
