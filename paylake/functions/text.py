@@ -78,7 +78,12 @@ def second_pass_text(c: str | Column, blank_unknown: bool = False) -> Column:
     return out
 
 
+def raw_column_name(name: str) -> str:
+    """Raw header to the extract's column name: trim, lower-case, space and '/' to '_'."""
+    return re.sub(r"[ /]", "_", name.strip().lower())
+
+
 def standardize_header(name: str) -> str:
-    """Raw header to cleaned column name (trim, lower-case, space and '/' to '_', then renames)."""
-    out = re.sub(r"[ /]", "_", name.strip().lower())
+    """Raw header to cleaned column name (the extract's name, then the cleaned-table renames)."""
+    out = raw_column_name(name)
     return HEADER_RENAMES.get(out, out)

@@ -19,7 +19,7 @@ from paylake.functions.text import clean_middle_initial, clean_text, na_to_null,
 from paylake.schemas import (
     CLEANED_COLUMNS, HOURS_TYPE, MONEY_TYPE, NEGATIVE_CHECK_COLUMNS, PROFILE_NUMERIC_COLUMNS, STUDY_YEARS,
 )
-from paylake.sources.raw import standardize_headers
+from paylake.sources.raw import with_extract_names
 from paylake.sources.sinks import materialize, write_snapshot
 
 # Raw source column of each cleaned text column.
@@ -165,7 +165,7 @@ def run_clean_job(extract: DataFrame, out_root: str, years=STUDY_YEARS, drop_neg
     table is written once as a work table in the shared folder: the published snapshot and every
     report line are computed from it, so they all describe the same rows. A stopped run leaves no
     committed snapshot, and a rerun publishes a complete new one."""
-    extract = standardize_headers(extract) if any(c != c.strip().lower() for c in extract.columns) else extract
+    extract = with_extract_names(extract)
     counted = materialize(
         clean_rows(extract, years, drop_negative).groupBy(*CLEANED_COLUMNS).agg(F.count("*").alias("_repeats")),
         "clean-work")

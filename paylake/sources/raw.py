@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.functions.text import na_to_null, standardize_header
+from paylake.functions.text import na_to_null, raw_column_name, standardize_header
 from paylake.schemas import RAW_DATA_COLUMNS
 
 
@@ -26,3 +26,21 @@ def header_mapping(spark: SparkSession, columns: list[str]) -> DataFrame:
 def standardize_headers(df: DataFrame) -> DataFrame:
     """Rename a frame's columns to the cleaned names."""
     return df.toDF(*[standardize_header(c) for c in df.columns])
+
+
+def with_extract_names(df: DataFrame) -> DataFrame:
+    """Rename raw headers ("Fiscal Year", "Mid Init", "OT Hours", ...) to the extract's column names."""
+    names = [raw_column_name(c) for c in df.columns]
+    return df if names == df.columns else df.toDF(*names)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw payroll CSV files (a file, folder or glob) as the extract: every column text, headers
+    renamed to the extract's column names.
+
+    Values are kept as written, missing-value words included (the cleaning reads them itself); only an
+    empty field is null. Quotes inside a quoted field are doubled, as spreadsheet tools write them.
+    Records are one line each, so every file splits across tasks instead of being read by one."""
+    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", False)
+          .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    return with_extract_names(df)
