@@ -17,14 +17,16 @@ def test_query_matches_statement(spark, sf001, name):
     assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])
 
 
-@pytest.mark.parametrize("name", ["agency_overtime_spend", "dedup_report", "dim_employees"])
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_odd_rows(spark, data_root, name):
+    """The same agreement on the small tables with nulls, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"
-    if name in STATEMENTS:
-        cols, expected = duckdb_answer(odd, STATEMENTS[name])
-        got = [r.asDict() for r in getattr(tasks, name)(spark, odd).collect()]
-        missing, extra = diff(got, expected, cols)
-        assert not missing and not extra
-    else:
-        rows = getattr(tasks, name)(spark, odd).collect()
-        assert sorted(r["employee_id"] for r in rows) == list(range(1, len(rows) + 1))
+    cols, expected = duckdb_answer(odd, STATEMENTS[name])
+    got = [r.asDict() for r in getattr(tasks, name)(spark, odd).collect()]
+    missing, extra = diff(got, expected, cols)
+    assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])
+
+
+def test_odd_employee_ids_are_dense(spark, data_root):
+    rows = tasks.dim_employees(spark, f"{data_root}/odd").collect()
+    assert sorted(r["employee_id"] for r in rows) == list(range(1, len(rows) + 1))
