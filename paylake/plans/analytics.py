@@ -75,31 +75,32 @@ def title_pay_clusters(records: DataFrame, k: int = 4, seed: int = 7, max_iter:
 
 
 def overtime_model(records: DataFrame, min_records: int = 5) -> DataFrame:
-    """Per title: least-squares line of overtime pay on overtime hours, fitted from sums (one pass),
-    with the residual spread. Titles with too few records or no spread in hours use the overall line."""
+    """Per title: least-squares line of overtime pay on overtime hours, with the residual spread, fitted in
+    one pass from means, variances and the covariance. Spark merges these as centred moments, which
+    stay accurate over very large groups where raw sums of squares would cancel. Titles with too few
+    records or no spread in hours use the overall line."""
     x, y = F.col("overtime_hours").cast("double"), F.col("total_overtime_paid").cast("double")
-    sums = [F.count("*").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-            F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy")]
-    per_title = records.groupBy("title_description").agg(*sums)
-    overall = records.agg(*[s for s in sums])
+    moments = [F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.var_pop(x).alias("vx"),
+               F.var_pop(y).alias("vy"), F.covar_pop(x, y).alias("cxy")]
+    per_title = records.groupBy("title_description").agg(*moments)
+    overall = records.agg(*moments)
 
     def fitted(df):
         n = F.col("n").cast("double")
-        vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-        cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-        slope = F.when(vx > 0, cxy / vx).otherwise(F.lit(0.0))
-        intercept = (F.col("sy") - slope * F.col("sx")) / n
-        # Residual sum of squares from the same sums: syy - 2 a sy - 2 b sxy + n a^2 + 2 a b sx + b^2 sxx.
-        rss = (F.col("syy") - 2 * intercept * F.col("sy") - 2 * slope * F.col("sxy") + n * intercept * intercept
-               + 2 * intercept * slope * F.col("sx") + slope * slope * F.col("sxx"))
-        spread = F.sqrt(F.greatest(rss, F.lit(0.0)) / F.greatest(n - 2, F.lit(1.0)))
+        slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
+        intercept = F.col("my") - slope * F.col("mx")
+        # Residual sum of squares of the fitted line: n * (var(y) - slope * cov(x, y)). A remainder below
+        # double precision of var(y) is rounding left by the subtraction: the points lie on the line.
+        left = F.col("vy") - slope * F.col("cxy")
+        rss = n * F.when(left > F.lit(1e-12) * F.col("vy"), left).otherwise(F.lit(0.0))
+        spread = F.sqrt(rss / F.greatest(n - 2, F.lit(1.0)))
         return df.select("*", slope.alias("slope"), intercept.alias("intercept"), spread.alias("residual_sd"))
 
     title_fit = fitted(per_title)
     global_fit = fitted(overall).select(F.col("slope").alias("g_slope"), F.col("intercept").alias("g_intercept"),
                                         F.col("residual_sd").alias("g_sd"))
-    usable = (F.col("n") >= min_records) & (F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n") > 0)
-    # The overall line is one row of six sums; it is read once and applied as literals.
+    usable = (F.col("n") >= min_records) & (F.col("vx") > 0)
+    # The overall line is one row of moments; it is read once and applied as literals.
     g = global_fit.first()
     return title_fit.select(
         "title_description", F.col("n").alias("training_records"),
