@@ -14,26 +14,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a record table over every core when its scan yields fewer partitions than there are cores.
+    """Spread a table over every core when its scan yields fewer partitions than there are cores.
 
     A Parquet row group is the smallest unit a scan can split, so a table written as one large row group
-    is read by one task, and every per-row step after it (text cleaning, number parsing, dimension
-    lookups) runs on that task alone. A round-robin repartition hands those rows to all cores. A table
-    whose scan already has a partition per core is returned unchanged, with no shuffle added; filters and
-    column pruning still reach the scan below the repartition.
+    is read by one task, and every per-row step after it runs on that task alone. A round-robin
+    repartition hands those rows to all cores; that pays before CPU-heavy per-row work such as cleaning
+    raw text. A table whose scan already has a partition per core is returned unchanged, with no shuffle
+    added; filters and column pruning still reach the scan below the repartition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw payroll extract: every data column text, plus extract_batch and loaded_at."""
+    """The raw payroll extract: every data column text, plus extract_batch and loaded_at. Spread over the
+    cores, since cleaning its text is the most CPU-heavy step per row."""
     return spread_over_cores(read_table(spark, base_dir, "payroll_extract"))
 
 
 def read_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned, typed payroll records (20 columns)."""
-    return spread_over_cores(read_table(spark, base_dir, "payroll_cleaned"))
+    """Cleaned, typed payroll records (20 columns). Read as stored: the jobs over them are light per row, so
+    an extra round-robin shuffle costs more than the parallel scan saves (measured on the star questions)."""
+    return read_table(spark, base_dir, "payroll_cleaned")
 
 
 def read_known_agencies(spark: SparkSession, base_dir: str) -> DataFrame:
