@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylake.operators.joins import is_small
+from paylake.operators.joins import BROADCAST_ROW_LIMIT, is_small
 from paylake.plans.cleaning import clean_rows
 from paylake.schemas import CLEANED_COLUMNS, STUDY_YEARS
 from paylake.sources.sinks import _fs
@@ -78,7 +78,7 @@ def _totals_schema() -> StructType:
 
 
 def process_landed_batch(batch: DataFrame, batch_id: int, target_root: str, totals_root: str,
-                         years=STUDY_YEARS) -> None:
+                         years=STUDY_YEARS, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> None:
     spark = batch.sparkSession
     target_done = any(p.startswith(_batch_dir(target_root, batch_id) + "/")
                       for p in _committed_attempts(spark, target_root))
@@ -91,7 +91,7 @@ def process_landed_batch(batch: DataFrame, batch_id: int, target_root: str, tota
                              cleaned.schema).select(*CLEANED_COLUMNS)
     # The earlier rows matching the batch are distinct and at most as many as the batch's, so both
     # hints rest on one size check of the batch.
-    batch_small = is_small(cleaned)
+    batch_small = is_small(cleaned, broadcast_limit)
     small = F.broadcast(cleaned) if batch_small else cleaned
     cond = reduce(lambda a, b: a & b, [earlier[c].eqNullSafe(small[c]) for c in CLEANED_COLUMNS])
     seen = earlier.join(small, cond, "left_semi")
