@@ -76,3 +76,14 @@ def test_headcount_is_identity_count(spark, sf001):
     records = tasks.records(spark, sf001)
     exact = records.select(*IDENTITY_COLUMNS).distinct().count()
     assert tasks.dim_employees(spark, sf001).count() == exact
+
+
+def test_large_dimension_path_gives_the_same_ids(spark, sf001):
+    from paylake.plans.star import SMALL_DIMENSION_LIMIT, dimension
+    records = tasks.records(spark, sf001)
+    for key_col, natural_col in [("agency_id", "agency_name"), ("title_id", "title_description"),
+                                 ("location_id", "work_location_borough")]:
+        small = dimension(records, key_col, natural_col, distinct_count=1)
+        large = dimension(records, key_col, natural_col, distinct_count=SMALL_DIMENSION_LIMIT + 1)
+        assert [(f.name, f.dataType) for f in large.schema] == [(f.name, f.dataType) for f in small.schema]
+        assert sorted(large.collect()) == sorted(small.collect())
