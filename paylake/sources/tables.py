@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,8 +23,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     whose scan already has a partition per core is returned unchanged, with no shuffle added; filters and
     column pruning still reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # A Spark Connect session exposes neither figure; the table is then read as stored.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_extract(spark: SparkSession, base_dir: str) -> DataFrame:
