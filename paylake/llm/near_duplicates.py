@@ -136,6 +136,9 @@ def near_duplicate_components(documents: DataFrame, percent: int = 85, miss: flo
     rows = materialize(signatures.mapInArrow(_bands, "id long, bucket long"), "bands")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(rows.join(shared, "bucket"), "buckets")
+    wanted = members.select("id").distinct()
+    texts = texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates()
+    sets = materialize(texts.mapInArrow(_shingles_of, "id long, shingles binary"), "shingles")
     bounds = least_matches(percent / 100, miss)
 
     # Every member against the most central member of its bucket.
@@ -143,14 +146,14 @@ def near_duplicate_components(documents: DataFrame, percent: int = 85, miss: flo
     centres = central.groupBy("bucket").agg(F.min(F.struct(-F.col("reach"), "id")).getField("id").alias("b"))
     proposals = members.join(centres, "bucket").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).where("a > b").distinct()
     likely = _with_both(proposals, signatures, "signature", "sig").mapInArrow(_likely(bounds), "a long, b long")
-    links = _confirmed(likely, texts, percent)
+    links = _confirmed(likely, sets, percent)
     labels = connected_components(links)
 
     # Whatever is still apart from the largest component of its bucket, against the rest of the bucket.
     apart = _still_apart(members, labels)
     blocks = apart.join(signatures, "id").groupBy("bucket", "seeker_block", "member_block")
     more = blocks.applyInArrow(_compare_block(bounds), "a long, b long").distinct()
-    links = links.unionByName(_confirmed(more, texts, percent))
+    links = links.unionByName(_confirmed(more, sets, percent))
 
     found = connected_components(links).withColumnRenamed("component", "component_id")
     classes = classes.select("set_key", "id").join(found, "id", "left")
@@ -167,12 +170,8 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str, name: str) -> D
     return pairs
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
-    pairs = materialize(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    sets = materialize(sets.mapInArrow(_shingles_of, "id long, shingles binary"), "shingles")
     return materialize(_with_both(pairs, sets, "shingles", "set").mapInArrow(_confirm(percent), "a long, b long"), "links")
 
 
