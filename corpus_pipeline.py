@@ -14,7 +14,7 @@ from paylake.llm.mixing import mix_sources
 from paylake.llm.near_duplicates import near_duplicate_components
 from paylake.llm.quality_rules import good_documents
 from paylake.llm.surrogates import with_surrogates
-from paylake.sources.sinks import materialize
+from paylake.llm.worktables import work_table
 from paylake.sources.tables import read_table
 
 
@@ -57,5 +57,5 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The table ``documents`` after all stages."""
     docs = read_table(spark, base_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, base_dir), f"stage-{name.replace(' ', '-')}")
+        docs = work_table(stage(spark, docs, base_dir), f"stage-{name.replace(' ', '-')}")
     return docs

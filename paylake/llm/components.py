@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.sources.sinks import materialize
+from paylake.llm.worktables import work_table
 
 
 def _stars(edges: DataFrame, small: bool) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds that grows with the logarithm of the size. Every round is written to the shared work folder, so a
     lost executor repeats one round at most. Ids only met in links to themselves or to null are left out.
     """
-    edges = materialize(
+    edges = work_table(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links"
     )
     state = None
@@ -37,6 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if (total["n"], total["h"]) == state:
             break
         state = (total["n"], total["h"])
-        edges = materialize(_stars(_stars(edges, small=False), small=True), "links")
+        edges = work_table(_stars(_stars(edges, small=False), small=True), "links")
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

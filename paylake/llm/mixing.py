@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylake.sources.sinks import materialize
+from paylake.llm.worktables import work_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -103,7 +103,7 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
     members = F.array_sort(F.array_distinct(members))
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     place = F.xxhash64(F.lit(seed), "doc_id")
-    sized = materialize(documents.select(members.alias("pattern"), size.alias("words"), place.alias("place")), "sizes")
+    sized = work_table(documents.select(members.alias("pattern"), size.alias("words"), place.alias("place")), "sizes")
 
     patterns = {tuple(row["pattern"]): row["words"] for row in sized.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
     sizes: dict[str | None, int] = {}
@@ -128,7 +128,7 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
     running = F.sum("words").over(Window.partitionBy("pattern").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
     inside = inside.withColumn("before", F.col("before") + F.coalesce(running, F.lit(0))).where("before <= rest and rest < before + words")
     cuts = inside.select("pattern", F.col("place").alias("cut"), ((F.col("rest") - F.col("before")) / F.col("words")).alias("part"))
-    plan = materialize(plan.join(cuts, "pattern", "left"), "mixture")
+    plan = work_table(plan.join(cuts, "pattern", "left"), "mixture")
 
     kept = documents.drop("size", "source_size", "target", "taken")
     plan = plan.select(F.struct("*").alias("mixture_plan"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from paylake.llm.bytetext import SpanHasher
 from paylake.llm.components import connected_components
 from paylake.llm.signatures import HASHES, ROWS_PER_BAND, band_keys, least_matches, likely_pairs, minhash, shingle_sets
-from paylake.sources.sinks import materialize
+from paylake.llm.worktables import work_table
 
 #: Rows of a bucket that one comparison block holds on either side.
 BLOCK_ROWS = 2048
@@ -124,21 +124,21 @@ def near_duplicate_components(documents: DataFrame, percent: int = 85, miss: flo
     copy, is never the kept one of a group that has ids, and is kept otherwise.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = materialize(
+    sketches = work_table(
         texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, signature binary"), "sketches"
     )
-    classes = materialize(
+    classes = work_table(
         sketches.where("set_key is not null and doc_id is not null")
         .groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")),
         "classes",
     )
     signatures = classes.select("id", "signature")
-    rows = materialize(signatures.mapInArrow(_bands, "id long, bucket long"), "bands")
+    rows = work_table(signatures.mapInArrow(_bands, "id long, bucket long"), "bands")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(rows.join(shared, "bucket"), "buckets")
+    members = work_table(rows.join(shared, "bucket"), "buckets")
     wanted = members.select("id").distinct()
     texts = texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates()
-    sets = materialize(texts.mapInArrow(_shingles_of, "id long, shingles binary"), "shingles")
+    sets = work_table(texts.mapInArrow(_shingles_of, "id long, shingles binary"), "shingles")
     bounds = least_matches(percent / 100, miss)
 
     # Every member against the most central member of its bucket.
@@ -172,7 +172,7 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str, name: str) -> D
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
-    return materialize(_with_both(pairs, sets, "shingles", "set").mapInArrow(_confirm(percent), "a long, b long"), "links")
+    return work_table(_with_both(pairs, sets, "shingles", "set").mapInArrow(_confirm(percent), "a long, b long"), "links")
 
 
 def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
         F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels"), F.sum("n").alias("total")
     ).where("labels > 1")
     blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
-    rows = materialize(
+    rows = work_table(
         labelled.join(
             mixed.select("bucket", F.col("main.label").alias("main"), blocks(F.col("total") - F.col("main.n")).alias("seekers"), blocks(F.col("total")).alias("members")),
             "bucket",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paylake.llm.bytetext import SpanHasher, mix, text_slices
-from paylake.sources.sinks import materialize
+from paylake.llm.worktables import work_table
 
 MATCH = 100
 GRAM = 32
@@ -106,7 +106,7 @@ def covered_pieces(texts: list[bytes], left: np.ndarray, strings: np.ndarray, ra
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (meet, anchor, doc_id, piece, known): repeats inside a batch are known at once and need not meet others."""
+    """Rows (meet, doc_id, piece, known): repeats inside a batch are known at once and need not meet others."""
     hasher = SpanHasher()
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
@@ -118,29 +118,26 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leads[index] = True
             meet = np.where(leads, anchor, mix(anchor + place.astype(np.uint64) + ids[row + owner].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
             piece = (first - offsets[owner]) << 16 | (place - first) << 8 | strings
-            columns = [meet.view(np.int64), anchor.view(np.int64), ids[row + owner], piece, counts[inverse] > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["meet", "anchor", "doc_id", "piece", "known"])
+            columns = [meet.view(np.int64), ids[row + owner], piece, counts[inverse] > 1]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["meet", "doc_id", "piece", "known"])
 
 
 def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces with their bytes. Of equal pieces in a batch the first is compared further; the others are covered (no bytes)."""
     for batch in batches:
-        seen: dict[tuple[int, int, bytes], int] = {}
-        rows: list[tuple[int, int, int, int, int, bytes | None]] = []
+        seen: dict[tuple[int, bytes], int] = {}
+        rows: list[tuple[int, int, int, int, bytes | None]] = []
         order = np.argsort(batch.column("doc_id").to_numpy(), kind="stable")
         for k in order.tolist():
             doc, text = batch.column("doc_id")[k].as_py(), batch.column("text")[k].as_buffer().to_pybytes()
-            found = batch.column("pieces")[k].values
-            for anchor, piece in sorted(zip(found.field("anchor").to_pylist(), found.field("piece").to_pylist()), key=lambda one: one[1]):
+            for piece in sorted(batch.column("pieces")[k].as_py()):
                 first, left, strings = piece >> 16, piece >> 8 & 255, piece & 255
                 own = text[first : first + strings + MATCH - 1]
-                if seen.setdefault((anchor, left, own), doc << 40 | first) != doc << 40 | first:
-                    rows.append((doc * 31 + first, doc, first, left, strings, None))
-                else:
-                    rows.append((anchor, doc, first, left, strings, own))
-        columns = list(zip(*rows)) or [()] * 6
-        kinds = [pa.int64()] * 5 + [pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["anchor", "doc_id", "first", "left", "strings", "bytes"])
+                repeated = seen.setdefault((left, own), doc << 40 | first) != doc << 40 | first
+                rows.append((doc, first, left, strings, None if repeated else own))
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64()] * 4 + [pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "first", "left", "strings", "bytes"])
 
 
 def _covered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,11 +183,14 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id, or the same document and an earlier start.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = texts.mapInArrow(_anchor_rows, "meet long, anchor long, doc_id long, piece long, known boolean")
+    rows = texts.mapInArrow(_anchor_rows, "meet long, doc_id long, piece long, known boolean")
     met = rows.withColumn("met", F.count("*").over(Window.partitionBy("meet")))
-    followed = met.where("known or met > 1").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "piece")).alias("pieces"))
+    followed = work_table(met.where("known or met > 1").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces")), "pieces")
     pieces = texts.withColumn("text", F.encode("text", "utf-8")).join(followed, "doc_id")
-    pieces = pieces.mapInArrow(_piece_rows, "anchor long, doc_id long, first long, left long, strings long, bytes binary")
+    pieces = pieces.mapInArrow(_piece_rows, "doc_id long, first long, left long, strings long, bytes binary")
+    # Pieces with one anchor meet; those that are covered already go anywhere.
+    gram = F.xxhash64(F.expr(f"substring(bytes, int(left + 1), {GRAM})"))
+    pieces = pieces.select(F.when(F.col("bytes").isNull(), F.xxhash64("doc_id", "first")).otherwise(gram).alias("anchor"), "*")
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor", "left", "bytes", "doc_id", "first")
     covered = ordered.mapInArrow(_covered_rows, "doc_id long, start long, end long")
     return covered.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
@@ -214,7 +214,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     and are judged on the input. Texts that are null count as empty. Rows that repeat a doc_id count as one document, so they
     don't remove each other; rows without doc_id neither lose bytes nor cause others to.
     """
-    ranges = materialize(repeated_ranges(documents), "ranges").withColumnRenamed("doc_id", "range_doc")
+    ranges = work_table(repeated_ranges(documents), "ranges").withColumnRenamed("doc_id", "range_doc")
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paylake.sources.sinks import materialize
+from paylake.llm.worktables import work_table
 
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|г-жа|κυρία"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|Signor|господин|г-н|κύριος"
@@ -136,11 +136,11 @@ def _redrawn(entities: DataFrame, key: bytes, rounds: int = 32) -> DataFrame:
     current = entities.select("kind", "value", F.lit(0).alias("attempt"))
     real = entities.select("kind", F.col("value").alias("new"), F.lit(True).alias("real"))
     for _ in range(rounds):
-        drawn = materialize(current.mapInArrow(draw, "kind string, value string, attempt int, new string"), "surrogates")
+        drawn = work_table(current.mapInArrow(draw, "kind string, value string, attempt int, new string"), "surrogates")
         # The entity with the fewest redraws keeps a shared replacement; nobody keeps a real value.
         shared = drawn.groupBy("kind", "new").agg(F.count("*").alias("n"), F.max(F.struct("attempt", "value")).alias("first"))
         clash = shared.join(real, ["kind", "new"], "left").where("n > 1 or real").select("kind", "new", "first", "real")
-        clash = materialize(clash, "clashes")
+        clash = work_table(clash, "clashes")
         if clash.isEmpty():
             return drawn.where("attempt > 0").select("kind", "value", "attempt")
         moves = F.col("first").isNotNull() & (F.coalesce("real", F.lit(False)) | (F.struct("attempt", "value") != F.col("first")))
@@ -168,10 +168,10 @@ def with_surrogates(documents: DataFrame, key: str, count_column: str | None = N
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch.schema.field("doc_id").type), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())], ["doc_id", "kind", "value"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    mentions = materialize(documents.select("doc_id", "text").mapInArrow(collect, f"doc_id {id_type}, kind string, value string"), "mentions")
+    mentions = work_table(documents.select("doc_id", "text").mapInArrow(collect, f"doc_id {id_type}, kind string, value string"), "mentions")
     redrawn = _redrawn(mentions.select("kind", "value").distinct(), secret)
     changes = mentions.join(redrawn, ["kind", "value"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("entity_attempts"))
-    changes = materialize(changes.withColumnRenamed("doc_id", "entity_doc"), "redrawn")
+    changes = work_table(changes.withColumnRenamed("doc_id", "entity_doc"), "redrawn")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.sources.sinks import materialize
+from paylake.llm.worktables import work_table
 
 #: Labelled texts that the lexicon, the trees and the calibration are fitted on, at most about this many.
 SAMPLE_ROWS = 20_000
@@ -107,7 +107,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *keep: Column) -> D
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     count = labels.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    labels = materialize(labels.where(draw * max(1, count) < SAMPLE_ROWS * 1_000_000).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))), "labels")
+    labels = work_table(labels.where(draw * max(1, count) < SAMPLE_ROWS * 1_000_000).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))), "labels")
     picked = documents.select("doc_id", *keep, F.col("text").cast("string").alias("text"))
     # The sample is bounded by SAMPLE_ROWS small rows.
     texts = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
@@ -121,7 +121,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *keep: Column) -> D
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), *columns], [*names, *FEATURES])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in picked.schema.fields[:-1]] + [f"{name} double" for name in FEATURES])
-    described = materialize(picked.mapInArrow(describe, schema), "features")
+    described = work_table(picked.mapInArrow(describe, schema), "features")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
     train = vectors.join(F.broadcast(labels.where("half = 1")), "doc_id").select("features", F.col("toxic").cast("double").alias("label"))
     train = train.repartition(4).cache()
