@@ -33,6 +33,11 @@ _ENTITY = re.compile(
     rf"|(?:(?<!\w)(?:(?P<female>{_FEMALE})|(?P<male>{_MALE}))\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME}){{0,2}}))"
 )
 
+#: No entity crosses a line, and only lines with one of these signs or titles can hold one.
+_LINE = re.compile(r"[^\n]++")
+_SIGN = re.compile(r"[0-9@]")
+_TITLE = re.compile(f"{_FEMALE}|{_MALE}")
+
 #: Syllables that names are built from, by script: beginnings, then female, male and family endings.
 _SYLLABLES = {
     "latin": ("ma le ro ni sa ka ti el an be da mi jo lu re vi no ha".split(), "na ria line issa".split(), "ron vid las ton".split(), "berg mann field ley".split()),
@@ -56,7 +61,9 @@ def _luhn(digits: str) -> bool:
 def find_entities(text: str) -> list[tuple[str, str, int, int]]:
     """(kind, value, start, end) of every entity, in text order; value is the same however the entity is written."""
     found = []
-    for match in _ENTITY.finditer(text):
+    lines = (line.span() for line in _LINE.finditer(text))
+    likely = (span for span in lines if _SIGN.search(text, *span) or _TITLE.search(text, *span))
+    for match in (match for span in likely for match in _ENTITY.finditer(text, *span)):
         if match["name"] is None:
             kind = next(k for k in ("email", "phone", "id", "card", "address") if match[k] is not None)
             value = match[0].lower() if kind == "email" else match[0] if kind == "address" else re.sub(r"\D", "", match[0])
