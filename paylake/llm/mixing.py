@@ -7,6 +7,7 @@ quota needs it. The flow network has one node per pattern and source, whatever t
 
 from __future__ import annotations
 
+import json
 from collections import deque
 
 from pyspark.sql import Column, DataFrame
@@ -63,7 +64,7 @@ def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], most:
                             continue
                         came["source", name] = pattern
                         if open_quota[name] > 0:
-                            end = name
+                            end = (name,)
                             break
                         for other in members[name]:
                             if other not in came and flow[other, name] > 0:
@@ -71,20 +72,20 @@ def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], most:
                                 queue.append(other)
                 if end is None:
                     break
-                steps, name = [], end
+                steps, name = [], end[0]
                 while True:
                     pattern = came["source", name]
                     steps.append((pattern, name, came[pattern]))
                     if pattern == start:
                         break
                     name = came[pattern]
-                amount = min([room, open_quota[end], *(flow[p, back] for p, _, back in steps[:-1])])
+                amount = min([room, open_quota[end[0]], *(flow[p, back] for p, _, back in steps[:-1])])
                 for pattern, name, back in steps:
                     flow[pattern, name] += amount
                     if pattern != start:
                         flow[pattern, back] -= amount
                 taken[start] += amount
-                open_quota[end] -= amount
+                open_quota[end[0]] -= amount
     return taken
 
 
@@ -101,11 +102,13 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
     spark = documents.sparkSession
     members = sources if sources is not None else F.array(F.col("source").cast("string"))
     members = F.array_sort(F.array_distinct(members))
+    # As JSON text, a missing source compares equal to itself in joins.
+    members = F.to_json(members)
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     place = F.xxhash64(F.lit(seed), "doc_id")
     sized = work_table(documents.select(members.alias("pattern"), size.alias("words"), place.alias("place")), "sizes")
 
-    patterns = {tuple(row["pattern"]): row["words"] for row in sized.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
+    patterns = {tuple(json.loads(row["pattern"])): row["words"] for row in sized.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
     sizes: dict[str | None, int] = {}
     for pattern, words in patterns.items():
         for name in pattern:
@@ -114,8 +117,8 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
     taken = route_words(patterns, {name: round(target) for name, target in targets.items()})
 
     plan = spark.createDataFrame(
-        [(list(p), sizes[p[0]], targets[p[0]], taken[p] // words if words else 0, taken[p] % words if words else 0) for p, words in patterns.items() if p],
-        "pattern array<string>, source_size long, target double, passes long, rest long",
+        [(json.dumps(p, ensure_ascii=False, separators=(",", ":")), sizes[p[0]], targets[p[0]], taken[p] // words if words else 0, taken[p] % words if words else 0) for p, words in patterns.items() if p],
+        "pattern string, source_size long, target double, passes long, rest long",
     )
     # The place where the running total of a pattern reaches its rest: first the bucket of places, then within it.
     bucket = F.shiftright("place", 52)
