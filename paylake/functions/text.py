@@ -22,8 +22,6 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 _OTHER_WS = WHITESPACE.replace(" ", "")
-# A run of those characters as a Java regular expression (the same set, written as ranges).
-_RUN = r"[\t-\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
 def _col(c: str | Column) -> Column:

@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def approx_distinct(c: Column, relative_sd: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count; ``relative_sd`` is the standard error (0.01 keeps counts well within
-    5% of exact; small groups are counted almost exactly by the linear-counting range)."""
-    return F.approx_count_distinct(c, rsd=relative_sd)
-
-
 def approx_quantiles(c: Column, probabilities: list[float], accuracy: int = 10000) -> Column:
     """Greenwald-Khanna quantiles; the rank error is at most 1/accuracy of the group's count."""
     return F.percentile_approx(c, probabilities, accuracy)

@@ -8,17 +8,19 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.operators.identity import identity_struct
+from paylake.operators.identity import headcount
 from paylake.operators.joins import broadcast_if_small
-from paylake.operators.sketches import approx_distinct, approx_quantiles
+from paylake.operators.sketches import approx_quantiles
 from paylake.schemas import IDENTITY_COLUMNS
 
 
-def approx_agency_headcount(records: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per agency and fiscal year: exact record count and an estimated distinct-employee headcount."""
+def approx_agency_headcount(records: DataFrame) -> DataFrame:
+    """Per agency and fiscal year: record count and distinct-employee headcount.
+
+    A sketch misses by one in groups of ten, which is more than 5%, so employees are counted exactly."""
     return records.groupBy("agency_name", "fiscal_year").agg(
         F.count("*").alias("record_count"),
-        approx_distinct(F.xxhash64(identity_struct()), relative_sd).alias("approx_headcount"))
+        headcount().alias("approx_headcount"))
 
 
 def title_compensation_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -47,8 +49,8 @@ def employee_year_over_year(records: DataFrame, first_year: int = 2024, second_y
         F.col("compensation_b").alias(f"compensation_{second_year}"),
         F.col("overtime_a").alias(f"overtime_{first_year}"),
         F.col("overtime_b").alias(f"overtime_{second_year}"),
-        (F.col("compensation_b") - F.col("compensation_a")).alias("compensation_change"),
-        (F.col("overtime_b") - F.col("overtime_a")).alias("overtime_change"))
+        (F.col("compensation_b") - F.col("compensation_a")).cast("decimal(24,2)").alias("compensation_change"),
+        (F.col("overtime_b") - F.col("overtime_a")).cast("decimal(24,2)").alias("overtime_change"))
 
 
 def title_pay_profiles(records: DataFrame) -> DataFrame:
@@ -81,13 +83,14 @@ def overtime_model(records: DataFrame, min_records: int = 5) -> DataFrame:
     records or no spread in hours use the overall line."""
     x, y = F.col("overtime_hours").cast("double"), F.col("total_overtime_paid").cast("double")
     moments = [F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.var_pop(x).alias("vx"),
-               F.var_pop(y).alias("vy"), F.covar_pop(x, y).alias("cxy")]
+               F.var_pop(y).alias("vy"), F.covar_pop(x, y).alias("cxy"),
+               (F.min(x) < F.max(x)).alias("hours_vary")]
     per_title = records.groupBy("title_description").agg(*moments)
     overall = records.agg(*moments)
 
     def fitted(df):
         n = F.col("n").cast("double")
-        slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
+        slope = F.when(F.col("hours_vary"), F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
         intercept = F.col("my") - slope * F.col("mx")
         # Residual sum of squares of the fitted line: n * (var(y) - slope * cov(x, y)). A remainder below
         # double precision of var(y) is rounding left by the subtraction: the points lie on the line.
@@ -99,7 +102,7 @@ def overtime_model(records: DataFrame, min_records: int = 5) -> DataFrame:
     title_fit = fitted(per_title)
     global_fit = fitted(overall).select(F.col("slope").alias("g_slope"), F.col("intercept").alias("g_intercept"),
                                         F.col("residual_sd").alias("g_sd"))
-    usable = (F.col("n") >= min_records) & (F.col("vx") > 0)
+    usable = (F.col("n") >= min_records) & F.col("hours_vary")
     # The overall line is one row of moments; it is read once and applied as literals.
     g = global_fit.first()
     return title_fit.select(

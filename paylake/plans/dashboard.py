@@ -143,12 +143,14 @@ def dash_overtime_histogram(base: DataFrame, bins: int = 30) -> DataFrame:
 def dash_hours_vs_pay(base: DataFrame) -> DataFrame:
     """Correlation and least-squares slope of overtime pay on overtime hours, per agency and overall."""
     x, y = F.col("overtime_hours"), F.col("total_overtime_paid")
-    stats = base.rollup("agency_name").agg(
-        F.count("*").alias("record_count"), F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"),
-        F.covar_pop(x, y).alias("cxy"), F.grouping("agency_name").alias("_all"))
-    defined = (F.col("record_count") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    # Equal values can leave a tiny variance by rounding, so spread is tested on the values themselves.
+    moments = [F.count("*").alias("record_count"), F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"),
+               F.covar_pop(x, y).alias("cxy"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies")]
+    overall = base.agg(*moments).select(F.lit(None).cast("string").alias("agency_name"), "*")
+    stats = base.groupBy("agency_name").agg(*moments).unionByName(overall)
+    defined = F.col("varies")
     return stats.select(
-        F.when(F.col("_all") == 0, F.col("agency_name")).alias("agency_name"), "record_count",
+        "agency_name", "record_count",
         F.when(defined, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
         F.when(defined, F.col("cxy") / F.col("vx")).alias("slope"))
 

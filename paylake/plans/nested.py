@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.plans.star import Star, resolve_dimensions, resolve_employee
+from paylake.plans.star import Star, resolve_dimensions
 from paylake.schemas import MEASURE_COLUMNS
 from paylake.sources.sinks import write_snapshot
 
@@ -18,7 +18,7 @@ from paylake.sources.sinks import write_snapshot
 def build_nested(star: Star) -> DataFrame:
     """Nested records from the star's dimensions and the second-pass records (no row loop)."""
     keyed = resolve_dimensions(star.records, star.small_dimensions(), star._sizes)
-    keyed = resolve_employee(keyed, star.employees)
+    keyed = star.with_employee(keyed)
     return keyed.select(
         "employee_id", "agency_id", "title_id", "location_id", "fiscal_year", "leave_status",
         F.struct(*[F.col(c) for c in MEASURE_COLUMNS]).alias("compensation"),

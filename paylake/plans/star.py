@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.operators.dense_ids import assign_dense_ids
+from paylake.operators.identity import identity_struct
 from paylake.operators.joins import broadcast_if_small
 from paylake.schemas import (
     DIMENSIONS, EMPLOYEE_COLUMNS, FACT_COLUMNS, IDENTITY_COLUMNS, LOAD_ORDER, STAR_COLUMN_COUNTS,
@@ -105,8 +106,12 @@ def resolve_dimensions(records: DataFrame, dims: dict[str, DataFrame], sizes: di
 class Star:
     """The six star tables over second-pass records, or over published tables (``Star.of``)."""
 
-    def __init__(self, records: DataFrame | None = None, tables: dict[str, DataFrame] | None = None):
+    def __init__(self, records: DataFrame | None = None, tables: dict[str, DataFrame] | None = None,
+                 by_identity: bool = False):
+        """``by_identity``: facts carry the estimated identity itself as employee_id. Distinct counts come out the
+        same, and no record has to be joined to the employee dimension for them."""
         self.records = records
+        self.by_identity = by_identity
         self._tables = dict(tables or {})
 
     @classmethod
@@ -153,6 +158,12 @@ class Star:
             return F.broadcast(dim)
         return broadcast_if_small(dim)
 
+    def with_employee(self, records: DataFrame) -> DataFrame:
+        """Records with their employee_id (the identity itself when the star works by identity)."""
+        if self.by_identity:
+            return records.withColumn("employee_id", identity_struct())
+        return resolve_employee(records, self.employees)
+
     def small_dimensions(self) -> dict[str, DataFrame]:
         return {t: self._dim(t) for t, _, _ in DIMENSIONS}
 
@@ -172,7 +183,7 @@ class Star:
             return self._tables["payroll_records"]
 
         def build():
-            keyed = resolve_employee(resolve_dimensions(self.records, self.small_dimensions(), self._sizes), self.employees)
+            keyed = self.with_employee(resolve_dimensions(self.records, self.small_dimensions(), self._sizes))
             return keyed.select(*[c for c in FACT_COLUMNS if c != "payroll_record_id"])
         return self._get("_fact_keys", build)
 
@@ -186,11 +197,6 @@ class Star:
         return {name: getattr(self, name) for name in LOAD_ORDER}
 
 
-def build_star(records: DataFrame) -> Star:
-    """Model second-pass records as a star (every record counts, repeats too)."""
-    return Star(records)
-
-
 def fact_payroll(records: DataFrame) -> DataFrame:
     return Star(records).payroll_records
 

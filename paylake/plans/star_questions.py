@@ -177,5 +177,5 @@ def low_overtime_rate_records(star: Star, limit: int = 25) -> DataFrame:
         "pay_basis", "regular_hours", "overtime_hours", "regular_gross_paid", "total_overtime_paid",
         round_to(reg, 2, "decimal(18,2)").alias("estimated_regular_hourly_rate"),
         round_to(ot, 2, "decimal(18,2)").alias("actual_overtime_hourly_rate"),
-        round_to(F.lit(1.5).cast("decimal(2,1)") * reg, 2, "decimal(18,2)").alias("estimated_expected_overtime_rate"),
+        round_to(F.lit(1.5).cast("decimal(2,1)") * F.col("regular_gross_paid") / F.col("regular_hours"), 2, "decimal(18,2)").alias("estimated_expected_overtime_rate"),
         "actual_to_expected_overtime_ratio")

@@ -49,11 +49,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has its reliable folder configured."""
-    shared_root(spark)
-
-
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the shared root for one run's work tables."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

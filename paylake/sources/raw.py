@@ -40,7 +40,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Values are kept as written, missing-value words included (the cleaning reads them itself); only an
     empty field is null. Quotes inside a quoted field are doubled, as spreadsheet tools write them.
-    Records are one line each, so every file splits across tasks instead of being read by one."""
-    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", False)
-          .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    A quoted text may hold line breaks, so one task reads a whole file: deliver large extracts as many files. A record that
+    doesn't fit the header stops the job instead of losing values."""
+    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+          .option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(path))
     return with_extract_names(df)

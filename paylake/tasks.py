@@ -37,6 +37,16 @@ def nested(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_nested(star(spark, base_dir))
 
 
+def star_for_counts(spark: SparkSession, base_dir: str) -> Star:
+    """The star for questions that count employees but return no employee id."""
+    return Star(records(spark, base_dir), by_identity=True)
+
+
+def nested_for_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested records for questions that count employees but return no employee id."""
+    return build_nested(star_for_counts(spark, base_dir))
+
+
 # ---- star-layout questions ------------------------------------------------------------------------
 def agency_overtime_spend(spark, base_dir):
     return sq.agency_overtime_spend(star(spark, base_dir))
@@ -47,7 +57,7 @@ def agency_overtime_reliance(spark, base_dir):
 
 
 def agency_total_compensation(spark, base_dir):
-    return sq.agency_total_compensation(star(spark, base_dir))
+    return sq.agency_total_compensation(star_for_counts(spark, base_dir))
 
 
 def fiscal_year_spend(spark, base_dir):
@@ -55,7 +65,7 @@ def fiscal_year_spend(spark, base_dir):
 
 
 def title_avg_overtime(spark, base_dir):
-    return sq.title_avg_overtime(star(spark, base_dir))
+    return sq.title_avg_overtime(star_for_counts(spark, base_dir))
 
 
 def title_avg_compensation_annual(spark, base_dir):
@@ -71,7 +81,7 @@ def employee_overtime_rank(spark, base_dir):
 
 
 def agency_overtime_per_employee(spark, base_dir):
-    return sq.agency_overtime_per_employee(star(spark, base_dir))
+    return sq.agency_overtime_per_employee(star_for_counts(spark, base_dir))
 
 
 def low_overtime_rate_records(spark, base_dir):
@@ -84,35 +94,35 @@ def underpaid_overtime_records(spark, base_dir):
 
 
 def title_avg_overtime_top10(spark, base_dir):
-    return nq.title_avg_overtime_top10(nested(spark, base_dir))
+    return nq.title_avg_overtime_top10(nested_for_counts(spark, base_dir))
 
 
 def agency_overtime_hours_per_head(spark, base_dir):
-    return nq.agency_overtime_hours_per_head(nested(spark, base_dir))
+    return nq.agency_overtime_hours_per_head(nested_for_counts(spark, base_dir))
 
 
 def title_avg_overtime_paid(spark, base_dir):
-    return nq.title_avg_overtime_paid(nested(spark, base_dir))
+    return nq.title_avg_overtime_paid(nested_for_counts(spark, base_dir))
 
 
 def agency_overtime_headcount(spark, base_dir):
-    return nq.agency_overtime_headcount(nested(spark, base_dir))
+    return nq.agency_overtime_headcount(nested_for_counts(spark, base_dir))
 
 
 def agency_overtime_ratio(spark, base_dir):
-    return nq.agency_overtime_ratio(nested(spark, base_dir))
+    return nq.agency_overtime_ratio(nested_for_counts(spark, base_dir))
 
 
 def fiscal_year_spend_headcount(spark, base_dir):
-    return nq.fiscal_year_spend_headcount(nested(spark, base_dir))
+    return nq.fiscal_year_spend_headcount(nested_for_counts(spark, base_dir))
 
 
 def title_avg_compensation_positive(spark, base_dir):
-    return nq.title_avg_compensation_positive(nested(spark, base_dir))
+    return nq.title_avg_compensation_positive(nested_for_counts(spark, base_dir))
 
 
 def agency_compensation_per_head(spark, base_dir):
-    return nq.agency_compensation_per_head(nested(spark, base_dir))
+    return nq.agency_compensation_per_head(nested_for_counts(spark, base_dir))
 
 
 # ---- questions asked of both layouts (answered here on the star) -----------------------------------
@@ -125,7 +135,7 @@ def top_overtime_records(spark, base_dir):
 
 
 def agency_hours_per_head(spark, base_dir):
-    return paired.agency_hours_per_head(star(spark, base_dir))
+    return paired.agency_hours_per_head(star_for_counts(spark, base_dir))
 
 
 def title_avg_overtime_no_floor(spark, base_dir):
@@ -133,7 +143,7 @@ def title_avg_overtime_no_floor(spark, base_dir):
 
 
 def agency_ot_spend(spark, base_dir):
-    return paired.agency_ot_spend(star(spark, base_dir))
+    return paired.agency_ot_spend(star_for_counts(spark, base_dir))
 
 
 def agency_ot_ratio(spark, base_dir):
@@ -141,7 +151,7 @@ def agency_ot_ratio(spark, base_dir):
 
 
 def year_spend(spark, base_dir):
-    return paired.year_spend(star(spark, base_dir))
+    return paired.year_spend(star_for_counts(spark, base_dir))
 
 
 def title_avg_compensation_floor10(spark, base_dir):
@@ -149,7 +159,7 @@ def title_avg_compensation_floor10(spark, base_dir):
 
 
 def agency_comp_per_head(spark, base_dir):
-    return paired.agency_comp_per_head(star(spark, base_dir))
+    return paired.agency_comp_per_head(star_for_counts(spark, base_dir))
 
 
 def agency_ot_total(spark, base_dir):
@@ -264,7 +274,9 @@ def check_fiscal_year_range(spark, base_dir):
 
 
 def derived_columns_validation(spark, base_dir):
-    return checks.derived_columns_validation(read_cleaned(spark, base_dir))
+    report = checks.derived_columns_validation(read_cleaned(spark, base_dir))
+    checks.assert_no_violations(report, "violations", "derived columns")
+    return report
 
 
 # ---- nested modelling -----------------------------------------------------------------------------

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from paylake import tasks
-from paylake.plans import analytics, dashboard, upserts
+from paylake.plans import analytics, checks, dashboard, upserts
 from paylake.plans.checks import CheckFailed
 from paylake.plans.publish import load_star_tables
 from paylake.plans.star import Star
@@ -78,14 +78,14 @@ def test_dash_histogram_covers_every_row(spark, sf001, base_pd):
 
 
 def test_approx_headcount_within_error(records, records_pd):
-    got = analytics.approx_agency_headcount(records, relative_sd=0.01).toPandas()
+    got = analytics.approx_agency_headcount(records).toPandas()
     exact = (records_pd.assign(_d=records_pd["agency_start_date"].astype(str))
              .groupby(["agency_name", "fiscal_year"], dropna=False)[["first_name", "last_name", "middle_initial", "_d"]]
              .apply(lambda g: len(g.drop_duplicates())).rename("exact").reset_index())
     both = got.merge(exact, on=["agency_name", "fiscal_year"])
     assert len(both) == len(exact) == len(got)
-    # Five standard deviations of the stated 1% error, and at least one identity for tiny groups.
-    assert ((both["approx_headcount"] - both["exact"]).abs() <= np.maximum(1, 0.05 * both["exact"])).all()
+    # Every group, small ones too, lies within 5%.
+    assert ((both["approx_headcount"] - both["exact"]).abs() <= 0.05 * both["exact"]).all()
 
 
 def test_quantiles_within_rank_error(records, records_pd):
@@ -170,3 +170,19 @@ def test_load_star_tables_refuses_a_repeated_load(spark, sf001, tmp_path):
         load_star_tables(Star(tasks.records(spark, sf001)), root)
     after = spark.read.parquet(f"{root}/payroll_records/b=*").count()
     assert after == first["payroll_records"]["rows_published"]
+
+
+def test_hours_vs_pay_is_undefined_without_spread(spark):
+    # Made-up records: one agency with constant hours whose mean is not exact in binary.
+    rows = [("A", 0.1, float(k)) for k in range(7)] + [("B", float(k), 2.0 * k) for k in range(4)]
+    base = spark.createDataFrame(rows, "agency_name string, overtime_hours double, total_overtime_paid double")
+    got = {r["agency_name"]: (r["record_count"], r["correlation"], r["slope"]) for r in dashboard.dash_hours_vs_pay(base).collect()}
+    assert got["A"] == (7, None, None) and got["B"] == (4, pytest.approx(1.0), pytest.approx(2.0)) and got[None][0] == 11
+    assert dashboard.dash_hours_vs_pay(base.limit(0)).collect() == [(None, 0, None, None)]
+
+
+def test_derived_columns_report_fails_on_a_violation(spark, sf001):
+    assert tasks.derived_columns_validation(spark, sf001).where("violations > 0").count() == 0
+    broken = spark.createDataFrame([("total_hours", 1)], "rule string, violations long")
+    with pytest.raises(checks.CheckFailed):
+        checks.assert_no_violations(broken, "violations", "derived columns")

@@ -52,3 +52,12 @@ def test_fact_is_never_broadcast(published):
     assert blocks, text
     for block in blocks:
         assert "payroll_record_id" not in block
+
+
+@pytest.mark.parametrize("question", [
+    tasks.title_avg_overtime_paid, tasks.agency_overtime_ratio, tasks.agency_overtime_headcount, tasks.agency_total_compensation,
+    tasks.year_spend,
+])
+def test_headcounts_need_no_employee_join(spark, sf001, question):
+    text = plan_text(question(spark, sf001), "simple")
+    assert "SortMergeJoin" not in text and "<=>" not in text

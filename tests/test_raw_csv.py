@@ -56,3 +56,10 @@ def test_clean_job_accepts_raw_headers(spark, tmp_path):
     report = {(r["measure"], r["detail"]): r["value"]
               for r in cleaning.run_clean_job(raw, str(tmp_path / "cleaned")).collect()}
     assert report[("rows_before", None)] == 3 and report[("rows_after", None)] == 2
+
+
+def test_quoted_line_breaks_stay_in_their_record(spark, tmp_path):
+    row = [*ROWS[0][:2], "DEPT OF\nPARKS", *ROWS[0][3:]]
+    with open(tmp_path / "part.csv", "w", newline="") as fh:
+        csv.writer(fh).writerows([HEADERS, row, ROWS[1]])
+    assert [r["agency_name"] for r in read_raw_csv(spark, str(tmp_path / "part.csv")).collect()] == ["DEPT OF\nPARKS", ROWS[1][2]]
