@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.operators.identity import headcount
@@ -129,3 +129,22 @@ def overtime_anomaly_scores(records: DataFrame, min_records: int = 5) -> DataFra
     return scored.select("fiscal_year", "agency_name", "title_description", "first_name", "last_name",
                          "overtime_hours", "total_overtime_paid", "expected_overtime_paid", "residual",
                          "anomaly_score")
+
+
+def overtime_concentration(records: DataFrame, share: int = 10) -> DataFrame:
+    """Per agency: overtime pay of the 1/``share`` of its employees (rounded up) with the most of it.
+
+    Employees are first counted per agency and amount, so the many without overtime are one row."""
+    people = records.groupBy("agency_name", *IDENTITY_COLUMNS).agg(F.sum("total_overtime_paid").alias("paid"))
+    amounts = people.groupBy("agency_name", "paid").agg(F.count("*").alias("n"))
+    agencies = amounts.groupBy("agency_name").agg(
+        F.sum("n").alias("employee_count"), F.sum(F.col("paid") * F.col("n")).cast("decimal(24,2)").alias("total_overtime_paid"))
+    agencies = agencies.withColumn("top_employee_count", F.ceil(F.col("employee_count") / share).cast("bigint"))
+    above = F.sum("n").over(Window.partitionBy("agency_name").orderBy(F.desc("paid")))
+    ranked = amounts.withColumn("before", above - F.col("n")).join(agencies.select(F.col("agency_name").alias("a"), "top_employee_count"), F.col("agency_name").eqNullSafe(F.col("a")))
+    taken = F.least(F.col("n"), F.col("top_employee_count") - F.col("before"))
+    top = ranked.where("before < top_employee_count").groupBy(F.col("agency_name").alias("a")).agg(
+        F.sum(F.col("paid") * taken).cast("decimal(24,2)").alias("top_overtime_paid"))
+    both = agencies.join(top, F.col("agency_name").eqNullSafe(F.col("a")))
+    return both.select("agency_name", "employee_count", "total_overtime_paid", "top_employee_count", "top_overtime_paid",
+                       F.when(F.col("total_overtime_paid") > 0, F.col("top_overtime_paid").cast("double") / F.col("total_overtime_paid").cast("double")).alias("top_share"))

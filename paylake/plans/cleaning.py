@@ -182,5 +182,19 @@ def run_clean_job(extract: DataFrame, out_root: str, years=STUDY_YEARS, drop_neg
     report += [("missing_start_date", None, totals["missing_start_date"])]
     report += [("negative_values", c, totals[c]) for c in PROFILE_NUMERIC_COLUMNS]
     spark = extract.sparkSession
-    return spark.createDataFrame(report, "measure string, detail string, value bigint").withColumn(
-        "snapshot", F.lit(path))
+    stored = report_path(path)
+    spark.createDataFrame(report, "measure string, detail string, value bigint").withColumn(
+        "snapshot", F.lit(path)).coalesce(1).write.mode("errorifexists").parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def report_path(snapshot: str) -> str:
+    """Where the report of the cleaning run that wrote ``snapshot`` is stored, beside it."""
+    root, _, name = snapshot.rpartition("/")
+    return f"{root}/report-{name}"
+
+
+def run_report(report: DataFrame) -> DataFrame:
+    """A stored run report as (measure, item, value); item is '' where a measure has one value."""
+    measure = F.when(F.col("measure") == "rows_in_year", "year_rows").otherwise(F.col("measure"))
+    return report.select(measure.alias("measure"), F.coalesce("detail", F.lit("")).alias("item"), "value")

@@ -155,6 +155,29 @@ def dash_hours_vs_pay(base: DataFrame) -> DataFrame:
         F.when(defined, F.col("cxy") / F.col("vx")).alias("slope"))
 
 
+def dash_hours_pay_bins(base: DataFrame, bins: int = 30) -> DataFrame:
+    """Per choice and agency: records in each cell of a grid over overtime hours and overtime pay.
+
+    Bins are equal parts between a choice's least and largest value. Values are compared in whole cents (hundredths
+    of an hour), so that none lands in the wrong bin by rounding."""
+    choice = ["year_choice", "borough_choice"]
+    cents = lambda column: F.round(F.col(column) * 100).cast("bigint")
+    rows = _choice_rows(base).select(*choice, "agency_name", cents("overtime_hours").alias("hours"),
+                                     cents("total_overtime_paid").alias("pay"))
+    bounds = rows.groupBy(*choice).agg(*[f(a).alias(f"{a}_{n}") for a in ("hours", "pay") for f, n in ((F.min, "lo"), (F.max, "hi"))])
+
+    def cell(axis):
+        lo, hi = F.col(f"{axis}_lo"), F.col(f"{axis}_hi")
+        part = F.expr(f"({bins} * ({axis} - {axis}_lo)) div nullif({axis}_hi - {axis}_lo, 0)")
+        number = F.least(F.coalesce(part, F.lit(0)), F.lit(bins - 1)).cast("int")
+        return number.alias(f"{axis}_bin"), ((lo + number * (hi - lo) / bins) / 100).cast("double").alias(f"{axis}_start")
+
+    # One bounds row per choice (a few hundred at most), so it is broadcast to the rows.
+    cells = rows.join(F.broadcast(bounds), choice).select(*choice, "agency_name", *cell("hours"), *cell("pay"))
+    return cells.groupBy(*choice, "agency_name", "hours_bin", "pay_bin", "hours_start", "pay_start").agg(
+        F.count("*").alias("record_count"))
+
+
 DASHBOARD_VIEWS = {
     "options": dash_options,
     "metrics": dash_metrics,
@@ -162,6 +185,7 @@ DASHBOARD_VIEWS = {
     "overtime_histogram": dash_overtime_histogram,
     "top_titles": dash_top_titles,
     "hours_vs_pay": dash_hours_vs_pay,
+    "hours_pay_bins": dash_hours_pay_bins,
 }
 
 

@@ -285,6 +285,12 @@ def build_nested_records(spark, base_dir):
     return _nested_load_check(spark.read.parquet(path))
 
 
+def agency_ot_total_nested(spark, base_dir):
+    path = write_nested(nested(spark, base_dir), new_run_folder(spark, "nested"))
+    totals = paired.agency_ot_total(spark.read.parquet(path))
+    return totals.select("agency_name", totals["total_ot_paid"].cast("decimal(24,2)").alias("total_overtime_spending"))
+
+
 def nested_load_check(spark, base_dir):
     return _nested_load_check(nested(spark, base_dir))
 
@@ -348,6 +354,11 @@ def clean_payroll_extract(spark, base_dir):
     return spark.read.parquet(path).select(*cleaning.CLEANED_COLUMNS)
 
 
+def cleaning_run_report(spark, base_dir):
+    report = cleaning.run_clean_job(read_extract(spark, base_dir), new_run_folder(spark, "cleaned"))
+    return cleaning.run_report(report)
+
+
 def unparseable_value_report(spark, base_dir):
     extract = read_extract(spark, base_dir)
     profile.quarantine_rows(extract).write.mode("errorifexists").parquet(new_run_folder(spark, "quarantine"))
@@ -408,6 +419,10 @@ def dash_hours_vs_pay(spark, base_dir):
     return dashboard.dash_hours_vs_pay(dash_base(spark, base_dir))
 
 
+def dash_hours_pay_bins(spark, base_dir):
+    return dashboard.dash_hours_pay_bins(dash_base(spark, base_dir))
+
+
 def refresh_dashboard_data(spark, base_dir):
     return dashboard.refresh_dashboard_data(read_cleaned(spark, base_dir), new_run_folder(spark, "dashboard"))
 
@@ -425,6 +440,10 @@ def employee_year_over_year(spark, base_dir):
     return analytics.employee_year_over_year(records(spark, base_dir))
 
 
+def overtime_concentration(spark, base_dir):
+    return analytics.overtime_concentration(records(spark, base_dir))
+
+
 def title_pay_clusters(spark, base_dir):
     return analytics.title_pay_clusters(records(spark, base_dir))
 

@@ -186,3 +186,33 @@ def test_derived_columns_report_fails_on_a_violation(spark, sf001):
     broken = spark.createDataFrame([("total_hours", 1)], "rule string, violations long")
     with pytest.raises(checks.CheckFailed):
         checks.assert_no_violations(broken, "violations", "derived columns")
+
+
+def test_hours_pay_grid_equals_a_plain_count(spark, sf001, base_pd):
+    grid = tasks.dash_hours_pay_bins(spark, sf001).toPandas()
+    for y, b, sel in _choices(base_pd):
+        own = grid[(grid["year_choice"] == y) & (grid["borough_choice"] == b)]
+        want = {}
+        if len(sel):
+            axes = [(sel[c] * 100).round().astype("int64") for c in ("overtime_hours", "total_overtime_paid")]
+            cells = [np.minimum(30 * (a - a.min()) // max(1, a.max() - a.min()), 29) for a in axes]
+            want = pd.Series(1, index=sel.index).groupby([sel["agency_name"], *cells]).sum().to_dict()
+        assert {(r.agency_name, r.hours_bin, r.pay_bin): r.record_count for r in own.itertuples()} == want
+
+
+def test_overtime_concentration_against_sorting(spark, sf001, records_pd):
+    paid = records_pd.assign(_d=records_pd["agency_start_date"].astype(str)).groupby(
+        ["agency_name", "first_name", "last_name", "middle_initial", "_d"], dropna=False)["total_overtime_paid"].sum()
+    for row in tasks.overtime_concentration(spark, sf001).collect():
+        own = sorted(paid.loc[row["agency_name"]], reverse=True)
+        top = math.ceil(len(own) / 10)
+        assert (row["employee_count"], row["top_employee_count"]) == (len(own), top)
+        assert row["top_overtime_paid"] == sum(own[:top]) and row["total_overtime_paid"] == sum(own)
+
+
+def test_nested_totals_and_run_report(spark, sf001):
+    nested = [tuple(r) for r in tasks.agency_ot_total_nested(spark, sf001).collect()]
+    assert nested == [tuple(r) for r in tasks.agency_ot_total(spark, sf001).collect()]
+    report = {(r["measure"], r["item"]): r["value"] for r in tasks.cleaning_run_report(spark, sf001).collect()}
+    assert report["rows_after", ""] == sum(v for (m, _), v in report.items() if m == "year_rows")
+    assert report["rows_before", ""] - report["rows_after", ""] == report["rows_removed", ""]
