@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -49,6 +50,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def published_root(spark: SparkSession, base_dir: str, table: str) -> str:
+    """The one place where a table made from a data folder is published; every run adds a snapshot that replaces the last."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark).rstrip('/')}/paylake-published/{source}/{table}"
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the shared root for one run's work tables."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -2,8 +2,9 @@
 
 ``base_dir`` is a folder of Parquet tables named ``<table>.parquet`` (payroll_extract, payroll_cleaned,
 known_agencies, known_titles, known_employees). Each function reads the tables it needs and returns a
-DataFrame; nothing is collected here except small metadata. Jobs that publish tables write them under
-a fresh folder below the session's shared ``spark.checkpoint.dir``.
+DataFrame; nothing is collected here except small metadata. The cleaned table, the nested records and the merged
+dimensions have one place each per data folder below the shared ``spark.checkpoint.dir``, and a new run replaces what
+readers see there; other jobs write to a fresh folder.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from paylake.plans.export import export_question_results as _export
 from paylake.plans.nested import build_nested, nested_load_check as _nested_load_check, write_nested
 from paylake.plans.records import clean_text_second_pass as _second_pass
 from paylake.plans.star import Star, table_row_counts as _table_row_counts
-from paylake.session import new_run_folder
+from paylake.session import new_run_folder, published_root
 from paylake.sources.raw import header_mapping, read_na_tokens as _read_na_tokens
 from paylake.sources.sinks import read_snapshot, write_snapshot
 from paylake.sources.tables import (
@@ -281,12 +282,12 @@ def derived_columns_validation(spark, base_dir):
 
 # ---- nested modelling -----------------------------------------------------------------------------
 def build_nested_records(spark, base_dir):
-    path = write_nested(nested(spark, base_dir), new_run_folder(spark, "nested"))
+    path = write_nested(nested(spark, base_dir), published_root(spark, base_dir, "nested"))
     return _nested_load_check(spark.read.parquet(path))
 
 
 def agency_ot_total_nested(spark, base_dir):
-    path = write_nested(nested(spark, base_dir), new_run_folder(spark, "nested"))
+    path = write_nested(nested(spark, base_dir), published_root(spark, base_dir, "nested"))
     totals = paired.agency_ot_total(spark.read.parquet(path))
     return totals.select("agency_name", totals["total_ot_paid"].cast("decimal(24,2)").alias("total_overtime_spending"))
 
@@ -349,13 +350,13 @@ def dedup_report(spark, base_dir):
 
 
 def clean_payroll_extract(spark, base_dir):
-    report = cleaning.run_clean_job(read_extract(spark, base_dir), new_run_folder(spark, "cleaned"))
+    report = cleaning.run_clean_job(read_extract(spark, base_dir), published_root(spark, base_dir, "cleaned"))
     path = report.select("snapshot").first()["snapshot"]
     return spark.read.parquet(path).select(*cleaning.CLEANED_COLUMNS)
 
 
 def cleaning_run_report(spark, base_dir):
-    report = cleaning.run_clean_job(read_extract(spark, base_dir), new_run_folder(spark, "cleaned"))
+    report = cleaning.run_clean_job(read_extract(spark, base_dir), published_root(spark, base_dir, "cleaned"))
     return cleaning.run_report(report)
 
 
@@ -454,14 +455,14 @@ def overtime_anomaly_model(spark, base_dir):
 
 def upsert_known_employees(spark, base_dir):
     merged = upserts.upsert_known_employees(records(spark, base_dir), read_known_employees(spark, base_dir))
-    path = write_snapshot(merged, new_run_folder(spark, "employees"))
+    path = write_snapshot(merged, published_root(spark, base_dir, "employees"))
     return spark.read.parquet(path)
 
 
 def upsert_star_dimensions(spark, base_dir):
     merged = upserts.upsert_star_dimensions(records(spark, base_dir), read_known_agencies(spark, base_dir),
                                             read_known_titles(spark, base_dir))
-    path = write_snapshot(merged, new_run_folder(spark, "dimensions"), partition_by=["dimension"])
+    path = write_snapshot(merged, published_root(spark, base_dir, "dimensions"), partition_by=["dimension"])
     return spark.read.parquet(path).select("dimension", "id", "name", "is_new")
 
 

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from paylake import tasks
 from paylake.plans import cleaning
-from paylake.sources.sinks import materialize
+from paylake.session import published_root
+from paylake.sources.sinks import latest_snapshot, materialize
 from paylake.sources.tables import read_extract, spread_over_cores
 
 
@@ -48,3 +50,12 @@ def test_clean_job_report_matches_brute_force(spark, data_root, tmp_path):
         assert report[("negative_values", r["column_name"])] == r["negative_count"]
     snapshot = next(iter({r["snapshot"] for r in cleaning.run_clean_job(extract, str(tmp_path / "again")).collect()}))
     assert _same_rows(spark.read.parquet(snapshot).select(*cleaning.CLEANED_COLUMNS), distinct)
+
+
+def test_a_second_run_replaces_the_published_table(spark, sf001):
+    root = published_root(spark, sf001, "nested")
+    tasks.build_nested_records(spark, sf001).collect()
+    first = latest_snapshot(spark, root)
+    tasks.build_nested_records(spark, sf001).collect()
+    assert latest_snapshot(spark, root) > first
+    assert tasks.read_published(spark, root).count() == spark.read.parquet(first).count()
