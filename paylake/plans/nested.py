@@ -10,17 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.plans.star import Star, resolve_dimensions
+from paylake.operators.identity import identity_struct
+from paylake.plans.star import Star
 from paylake.schemas import MEASURE_COLUMNS
 from paylake.sources.sinks import write_snapshot
 
 
 def build_nested(star: Star) -> DataFrame:
     """Nested records from the star's dimensions and the second-pass records (no row loop)."""
-    keyed = resolve_dimensions(star.records, star.small_dimensions(), star._sizes)
-    keyed = star.with_employee(keyed)
-    return keyed.select(
-        "employee_id", "agency_id", "title_id", "location_id", "fiscal_year", "leave_status",
+    return _nest(star.with_keys(star.records), "employee_id", "agency_id", "title_id", "location_id")
+
+
+def nested_for_counts(records: DataFrame) -> DataFrame:
+    """Nested records for questions that count employees but return no id: the identity stands for the employee id,
+    and no dimension is built."""
+    return _nest(records, identity_struct().alias("employee_id"))
+
+
+def _nest(records: DataFrame, *ids) -> DataFrame:
+    return records.select(
+        *ids, "fiscal_year", "leave_status",
         F.struct(*[F.col(c) for c in MEASURE_COLUMNS]).alias("compensation"),
         F.struct("agency_name").alias("agency_snapshot"),
         F.struct("title_description").alias("title_snapshot"),

@@ -1,8 +1,8 @@
 """Questions asked of both layouts, and the parity check between them.
 
 Each question is written once over a flat view of the records; the layout only decides how that
-view is reached: on the star by joining the fact to the (broadcast) dimensions it needs, on the
-nested layout by projecting struct fields. Outputs are unrounded (exact decimal sums, double
+view is reached: on the published star by joining the fact to the dimensions it needs, on the
+nested layout by projecting struct fields. Records that no layout was built from yet are read as they are. Outputs are unrounded (exact decimal sums, double
 averages and ratios), so the two layouts can be compared row for row.
 """
 
@@ -17,20 +17,16 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType
 from paylake.functions.agg import double_avg
 from paylake.plans.nested import flatten
 from paylake.plans.star import Star
+from paylake.schemas import DIMENSIONS
 
-_NAME_TABLES = {"agency_name": ("agencies", "agency_id"), "title_description": ("job_titles", "title_id"),
-                "work_location_borough": ("work_locations", "location_id"),
-                "fiscal_year": ("fiscal_years", "fiscal_year_id")}
+_NAME_TABLES = {natural: table for table, _, natural in DIMENSIONS}
 
 
 def star_view(star: Star, columns: list[str]) -> DataFrame:
-    """Fact rows with the named dimension attributes joined in (only the dimensions asked for)."""
-    fact = star.fact_keys if "employee_id" in columns else star.fact_dimension_keys
-    for c in columns:
-        if c in _NAME_TABLES:
-            table, key = _NAME_TABLES[c]
-            fact = fact.join(star.broadcastable(table), key, "inner")
-    return fact.select(*columns)
+    """Facts with the named dimension attributes (only the dimensions asked for are joined). Where no employee has an
+    id yet, employee_id holds the identity."""
+    facts = star.named(star.facts, *[_NAME_TABLES[c] for c in columns if c in _NAME_TABLES])
+    return facts.select(*[star.employee.alias(c) if c == "employee_id" else F.col(c) for c in columns])
 
 
 def nested_view(nested: DataFrame, columns: list[str]) -> DataFrame:
@@ -51,8 +47,11 @@ def underpaid_count(layout) -> DataFrame:
 
 def top_overtime_records(layout, limit: int = 25) -> DataFrame:
     v = view(layout, ["employee_id", "agency_name", "total_overtime_paid"])
-    return v.where(F.col("total_overtime_paid") > 0).orderBy(
-        F.desc("total_overtime_paid"), "agency_name", "employee_id").limit(limit)
+    order = [F.desc("total_overtime_paid"), "agency_name", "employee_id"]
+    top = v.where(F.col("total_overtime_paid") > 0).orderBy(*order).limit(limit)
+    if isinstance(layout, Star) and layout.records is not None:
+        top = layout.named(top.select("employee_id.*", "agency_name", "total_overtime_paid"), "employees")
+    return top.select("employee_id", "agency_name", "total_overtime_paid").orderBy(*order)
 
 
 def agency_hours_per_head(layout) -> DataFrame:
@@ -126,13 +125,8 @@ def agency_ot_total(layout, limit: int = 15) -> DataFrame:
 
 
 def agency_ot_reliance(layout, limit: int = 15) -> DataFrame:
-    v = view(layout, ["agency_name", "total_overtime_paid", "regular_gross_paid"])
-    agg = (v.groupBy("agency_name").agg(F.sum("total_overtime_paid").alias("total_ot_paid"),
-                                        F.sum("regular_gross_paid").alias("total_regular_gross"))
-           .where(F.col("total_regular_gross") > 0)
-           .withColumn("ot_to_regular_ratio",
-                       F.col("total_ot_paid").cast("double") / F.col("total_regular_gross").cast("double")))
-    return agg.orderBy(F.desc("ot_to_regular_ratio"), "agency_name").limit(limit)
+    """The same ranking under the name that the index comparison reports it by."""
+    return agency_ot_ratio(layout, limit)
 
 
 def year_comp_ot(layout) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Publishing the star and nested layouts and appending star builds to published tables."""
+"""Publishing the star as one unit, and appending further builds to published tables.
+
+The six tables of a build lie in one folder. Readers take only folders with a commit marker, which is written last:
+a build that stops or fails a check is never seen, in whole or in part, and is simply run again.
+"""
 
 from __future__ import annotations
 
@@ -7,65 +11,106 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.plans.checks import CheckFailed, assert_no_violations, check_fiscal_year_range, star_violations
-from paylake.plans.star import Star, table_row_counts
-from paylake.schemas import DIMENSIONS, FACT_TABLE, FOREIGN_KEYS, LOAD_ORDER, STAR_COLUMN_COUNTS
-from paylake.sources.sinks import append_batch, read_appended, read_snapshot, write_snapshot
+from paylake.plans.checks import CheckFailed, assert_no_violations, star_violations
+from paylake.plans.star import KEY_TYPES, Star, table_row_counts
+from paylake.plans.upserts import merge_names, upsert_known_employees
+from paylake.schemas import DIMENSIONS, EMPLOYEE_COLUMNS, FACT_TABLE, FOREIGN_KEYS, LOAD_ORDER, STAR_COLUMN_COUNTS
+from paylake.sources.sinks import commit_folder, committed_batches, latest_snapshot, new_batch_path, new_snapshot_path
 
+_KEYS = {t: k for t, k, _ in DIMENSIONS} | {"employees": "employee_id", FACT_TABLE: "payroll_record_id"}
 
-def build_star_schema(star: Star, root: str) -> DataFrame:
-    """Check the star, then publish its six tables as snapshots under ``root/<table>``.
 
-    Key, uniqueness, not-null and reference violations stop the job before anything is written;
-    out-of-range fiscal years are reported by ``check_fiscal_year_range`` and kept."""
-    violations = star_violations(star).where(F.col("check") != "fiscal_year_range")
-    assert_no_violations(violations, "count", "star checks")
+def write_star(star: Star, folder: str) -> Star:
+    """Write the six tables below ``folder``, dimensions first; the fact's keys are looked up in what was written."""
+    spark = star.tables()[FACT_TABLE].sparkSession if star.records is None else star.records.sparkSession
+    written: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
-        write_snapshot(star.tables()[name], f"{root.rstrip('/')}/{name}")
-    return table_row_counts(read_star(star.records.sparkSession, root))
+        source = star if star.records is None else Star(star.records, written, star.numbered)
+        path = f"{folder.rstrip('/')}/{name}"
+        getattr(source, name).write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.parquet(path)
+    return Star.of(written)
+
+
+def build_star_schema(star: Star, root: str) -> DataFrame:
+    """Write the star, check what was written, then publish it as the newest version under ``root``.
+
+    Violations of keys, references and missing values stop the job before the version is published. Fiscal years out of
+    range are kept, as every record counts; ``read_check_report`` lists them with the other checks."""
+    folder = new_snapshot_path(root)
+    written = write_star(star, folder)
+    spark = written.payroll_records.sparkSession
+    star_violations(written).coalesce(1).write.parquet(f"{folder}/checks")
+    report = spark.read.parquet(f"{folder}/checks")
+    assert_no_violations(report.where(F.col("check") != "fiscal_year_range"), "count", "star checks")
+    commit_folder(spark, folder)
+    return table_row_counts(written)
+
+
+def _published_version(spark: SparkSession, root: str) -> str:
+    folder = latest_snapshot(spark, root)
+    if folder is None:
+        raise FileNotFoundError(f"no published star under {root}")
+    return folder
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
-    return Star.of({name: read_snapshot(spark, f"{root.rstrip('/')}/{name}") for name in LOAD_ORDER})
+    """The newest published star: all six tables are of the same build."""
+    folder = _published_version(spark, root)
+    return Star.of({name: spark.read.parquet(f"{folder}/{name}") for name in LOAD_ORDER})
 
 
-_KEYS = {t: k for t, k, _ in DIMENSIONS} | {"employees": "employee_id", FACT_TABLE: "payroll_record_id"}
+def read_check_report(spark: SparkSession, root: str) -> DataFrame:
+    """The checks of the newest published star: check, rule and count."""
+    return spark.read.parquet(f"{_published_version(spark, root)}/checks")
+
+
+def read_loaded_star(spark: SparkSession, root: str) -> Star | None:
+    """All loads appended under ``root`` together, or None before the first."""
+    loads = committed_batches(spark, root)
+    if not loads:
+        return None
+    return Star.of({name: spark.read.parquet(*[f"{load}/{name}" for load in loads]) for name in LOAD_ORDER})
+
+
+def continued_star(records: DataFrame, published: Star) -> Star:
+    """The star of further records, to be appended to a published one: names and employees that are published keep their
+    ids, new ones get the next, and so do the records."""
+    merged = {table: merge_names(getattr(published, table), records, key, natural).withColumn(
+        key, F.col(key).cast(KEY_TYPES[key])) for table, key, natural in DIMENSIONS}
+    merged["employees"] = upsert_known_employees(records, published.employees).select(*EMPLOYEE_COLUMNS, "is_new")
+    last = published.payroll_records.agg(F.max("payroll_record_id")).first()[0] or 0
+    facts = Star(records, {table: rows.drop("is_new") for table, rows in merged.items()}).payroll_records
+    return Star.of({table: rows.where("is_new").drop("is_new") for table, rows in merged.items()} | {
+        FACT_TABLE: facts.withColumn("payroll_record_id", F.col("payroll_record_id") + F.lit(last))})
 
 
 def load_star_tables(star: Star, root: str) -> DataFrame:
-    """Append a star build to the published tables at ``root`` in load order (dimensions, then facts).
-
-    Before anything is appended the build is checked against what is already published: surrogate keys
-    must not repeat (within the build or against published rows) and every fact foreign key must
-    resolve in the published-plus-new dimension. A refused load appends nothing. Returns one row per
-    table with rows appended and rows now published."""
-    spark = star.payroll_records.sparkSession
-    tables = star.tables()
-    published = {name: read_appended(spark, f"{root.rstrip('/')}/{name}", tables[name].schema) for name in LOAD_ORDER}
+    """Append a star build to the published tables at ``root``, dimensions before facts.
+
+    The written build is checked against what is already published: surrogate keys must not repeat (within the build or
+    against published rows) and every fact foreign key must resolve in the published-plus-new dimension. A refused or
+    stopped load leaves the published tables as they were. Returns one row per table with rows appended and rows now
+    published."""
+    folder = new_batch_path(root)
+    new = write_star(star, folder).tables()
+    spark = new[FACT_TABLE].sparkSession
+    published = read_loaded_star(spark, root)
+    both = new if published is None else {
+        name: rows.unionByName(new[name]) for name, rows in published.tables().items()}
     problems = []
-    for name in LOAD_ORDER:
-        key = _KEYS[name]
-        combined = published[name].select(key).unionByName(tables[name].select(key))
-        dup = combined.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
-        problems.append(dup.agg(F.count("*").alias("n")).select(
+    for name, key in _KEYS.items():
+        repeated = both[name].groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
+        problems.append(repeated.agg(F.count("*").alias("n")).select(
             F.lit(f"{name}.{key} repeated or null").alias("problem"), "n"))
-    for fk, dim in FOREIGN_KEYS:
-        dim_keys = published[dim].select(fk).unionByName(tables[dim].select(fk)).distinct()
-        keys = tables[FACT_TABLE].groupBy(fk).count()
-        orphans = keys.join(dim_keys, fk, "left_anti").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
-        problems.append(orphans.select(F.lit(f"{FACT_TABLE}.{fk} without {dim}").alias("problem"), "n"))
-    report = reduce(DataFrame.unionByName, problems)
-    bad = report.where(F.col("n") > 0).collect()
-    if bad:
-        raise CheckFailed("load refused: " + ", ".join(f"{r['problem']} ({r['n']})" for r in bad))
-    rows = []
-    for name in LOAD_ORDER:
-        appended = tables[name]
-        append_batch(appended, f"{root.rstrip('/')}/{name}")
-        rows.append((name, appended.count(), read_appended(spark, f"{root.rstrip('/')}/{name}").count(),
-                     STAR_COLUMN_COUNTS[name]))
+    for key, dimension in FOREIGN_KEYS:
+        # One row per key value, so that a hot value is a single row in the join.
+        used = new[FACT_TABLE].groupBy(key).count()
+        orphans = used.join(both[dimension].select(key), key, "left_anti").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
+        problems.append(orphans.select(F.lit(f"{FACT_TABLE}.{key} without {dimension}").alias("problem"), "n"))
+    found = reduce(DataFrame.unionByName, problems).where(F.col("n") > 0).collect()
+    if found:
+        raise CheckFailed("load refused: " + ", ".join(f"{r['problem']} ({r['n']})" for r in found))
+    commit_folder(spark, folder)
+    rows = [(name, new[name].count(), both[name].count(), STAR_COLUMN_COUNTS[name]) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_appended bigint, rows_published bigint, column_count int")
-
-
-def fiscal_year_report(star: Star) -> DataFrame:
-    return check_fiscal_year_range(star.records)

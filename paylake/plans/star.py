@@ -7,35 +7,35 @@ and record ids are dense with an open assignment.
   when a dimension is below ``SMALL_DIMENSION_LIMIT`` values its ids come from a ``row_number`` over
   the sorted distinct values (a single small partition), otherwise from ``assign_dense_ids``, which
   never funnels rows into one task.
-* Employees and records always use ``assign_dense_ids`` (they grow with the data).
+* Employees always use ``assign_dense_ids`` (they grow with the data). Records are numbered by their place in the
+  stored table where the caller says so (``sources.tables.numbered_rows``), otherwise like employees.
 * The fact resolves the four small dimensions through broadcast joins (size checked first) and the
   employee dimension through a null-safe shuffle join on the identity; AQE splits a skewed identity.
 
-Tables are built lazily: a question that never touches the employee ids or the record ids does not
-pay for numbering them.
+Tables are built lazily. Questions do not build them at all: records hold every name and identity that the keys stand
+for, so they are grouped and cut as they are, and only the rows of an answer are looked up in a dimension.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.operators.dense_ids import assign_dense_ids
 from paylake.operators.identity import identity_struct
-from paylake.operators.joins import broadcast_if_small
 from paylake.schemas import (
-    DIMENSIONS, EMPLOYEE_COLUMNS, FACT_COLUMNS, IDENTITY_COLUMNS, LOAD_ORDER, STAR_COLUMN_COUNTS,
+    DIMENSIONS, EMPLOYEE_COLUMNS, FACT_COLUMNS, FACT_TABLE, IDENTITY_COLUMNS, LOAD_ORDER, STAR_COLUMN_COUNTS,
 )
 
 SMALL_DIMENSION_LIMIT = 200_000
-_KEY_TYPES = {"agency_id": "int", "title_id": "int", "location_id": "int", "fiscal_year_id": "int"}
+KEY_TYPES = {"agency_id": "int", "title_id": "int", "location_id": "int", "fiscal_year_id": "int"}
 
 
 def _small_dimension(values: DataFrame, key_col: str, natural_col: str) -> DataFrame:
     w = Window.orderBy(F.col(natural_col).asc_nulls_first())
-    return values.select(F.row_number().over(w).cast(_KEY_TYPES[key_col]).alias(key_col), natural_col)
+    return values.select(F.row_number().over(w).cast(KEY_TYPES[key_col]).alias(key_col), natural_col)
 
 
 def dimension(records: DataFrame, key_col: str, natural_col: str, distinct_count: int | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def dimension(records: DataFrame, key_col: str, natural_col: str, distinct_count
         distinct_count = values.limit(SMALL_DIMENSION_LIMIT + 1).count()
     if distinct_count <= SMALL_DIMENSION_LIMIT:
         return _small_dimension(values, key_col, natural_col)
-    return assign_dense_ids(values, key_col, order_cols=[natural_col], id_type=_KEY_TYPES[key_col]).select(
+    return assign_dense_ids(values, key_col, order_cols=[natural_col], id_type=KEY_TYPES[key_col]).select(
         key_col, natural_col)
 
 
@@ -89,29 +89,15 @@ def resolve_employee(records: DataFrame, employees: DataFrame, how: str = "left"
     return joined.withColumnRenamed("_e_employee_id", "employee_id").drop(*[f"_e_{c}" for c in IDENTITY_COLUMNS])
 
 
-def resolve_dimensions(records: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
-    """Add the four small dimensions' ids by broadcast lookups on the natural keys (a dimension is
-    broadcast when its known size, or a count, shows it is small)."""
-    out = records
-    for table, _, natural_col in DIMENSIONS:
-        dim = dims[table]
-        if sizes is not None and sizes[table] <= SMALL_DIMENSION_LIMIT:
-            dim = F.broadcast(dim)
-        elif sizes is None:
-            dim = broadcast_if_small(dim)
-        out = out.join(dim, natural_col, "left")
-    return out
-
-
 class Star:
-    """The six star tables over second-pass records, or over published tables (``Star.of``)."""
+    """The six star tables: to be built from second-pass records, or published (``Star.of``)."""
 
     def __init__(self, records: DataFrame | None = None, tables: dict[str, DataFrame] | None = None,
-                 by_identity: bool = False):
-        """``by_identity``: facts carry the estimated identity itself as employee_id. Distinct counts come out the
-        same, and no record has to be joined to the employee dimension for them."""
+                 numbered: DataFrame | None = None):
+        """``tables`` are tables that are already stored; ``numbered`` are the same records with a payroll_record_id."""
         self.records = records
-        self.by_identity = by_identity
+        self.numbered = numbered
+        self._stored = frozenset(tables or {})
         self._tables = dict(tables or {})
 
     @classmethod
@@ -151,51 +137,64 @@ class Star:
     def employees(self) -> DataFrame:
         return self._get("employees", lambda: dim_employees(self.records))
 
-    def broadcastable(self, table: str) -> DataFrame:
-        """A small dimension marked for broadcast when its size is proven small."""
-        dim = getattr(self, table)
-        if self.records is not None and self._sizes[table] <= SMALL_DIMENSION_LIMIT:
-            return F.broadcast(dim)
-        return broadcast_if_small(dim)
-
-    def with_employee(self, records: DataFrame) -> DataFrame:
-        """Records with their employee_id (the identity itself when the star works by identity)."""
-        if self.by_identity:
-            return records.withColumn("employee_id", identity_struct())
+    def lookup(self, table: str) -> DataFrame:
+        """A small dimension to join with. Spark knows the size of a stored one; one still to be built is counted first."""
+        dim = self._dim(table)
+        if table in self._stored or self._sizes[table] > SMALL_DIMENSION_LIMIT:
+            return dim
+        return F.broadcast(dim)
+
+    def with_keys(self, records: DataFrame) -> DataFrame:
+        """Records with the keys of all five dimensions."""
+        for table, _, natural_col in DIMENSIONS:
+            records = records.join(self.lookup(table), natural_col, "left")
         return resolve_employee(records, self.employees)
 
-    def small_dimensions(self) -> dict[str, DataFrame]:
-        return {t: self._dim(t) for t, _, _ in DIMENSIONS}
-
     @property
-    def fact_dimension_keys(self) -> DataFrame:
-        """Fact rows with the four small dimensions' keys (no employee or record id needed)."""
-        if "payroll_records" in self._tables:
-            return self._tables["payroll_records"]
-        cols = [c for c in FACT_COLUMNS if c not in ("payroll_record_id", "employee_id")]
-        return self._get("_fact_dimension_keys", lambda: resolve_dimensions(
-            self.records, self.small_dimensions(), self._sizes).select(*cols))
-
-    @property
-    def fact_keys(self) -> DataFrame:
-        """Fact rows before record numbering (all foreign keys resolved)."""
-        if "payroll_records" in self._tables:
-            return self._tables["payroll_records"]
-
-        def build():
-            keyed = self.with_employee(resolve_dimensions(self.records, self.small_dimensions(), self._sizes))
-            return keyed.select(*[c for c in FACT_COLUMNS if c != "payroll_record_id"])
-        return self._get("_fact_keys", build)
+    def numbered_records(self) -> DataFrame:
+        """The records with their payroll_record_id, dense from 1."""
+        if self.numbered is None:
+            self.numbered = assign_dense_ids(self.records, "payroll_record_id", id_type="bigint")
+        return self.numbered
 
     @property
     def payroll_records(self) -> DataFrame:
-        """The fact table: one row per record, record ids dense from 1."""
-        return self._get("payroll_records", lambda: assign_dense_ids(
-            self.fact_keys, "payroll_record_id", id_type="bigint").select(*FACT_COLUMNS))
+        """The fact table: one row per record."""
+        return self._get(FACT_TABLE, lambda: self.with_keys(self.numbered_records).select(*FACT_COLUMNS))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in LOAD_ORDER}
 
+    # What questions use: the published fact, or the records that a fact would be built from.
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.payroll_records if self.records is None else self.records
+
+    @property
+    def numbered_facts(self) -> DataFrame:
+        return self.payroll_records if self.records is None else self.numbered_records
+
+    @property
+    def employee(self) -> Column:
+        """What tells the employees of ``facts`` apart: their id, or the identity behind it."""
+        return F.col("employee_id") if self.records is None else identity_struct()
+
+    def by(self, *tables: str) -> list[str]:
+        """The columns of ``facts`` that stand for these dimensions; both kinds sort alike."""
+        keys = {t: [k if self.records is None else n] for t, k, n in DIMENSIONS}
+        keys["employees"] = ["employee_id"] if self.records is None else IDENTITY_COLUMNS
+        return [column for table in tables for column in keys[table]]
+
+    def named(self, answer: DataFrame, *tables: str) -> DataFrame:
+        """Rows of an answer with both the names and, for employees, the id."""
+        for table in tables:
+            if self.records is None:
+                answer = answer.join(getattr(self, table), self.by(table), "inner")
+            elif table == "employees":
+                answer = resolve_employee(answer, self.employees, "inner")
+        return answer
+
 
 def fact_payroll(records: DataFrame) -> DataFrame:
     return Star(records).payroll_records
@@ -213,7 +212,7 @@ def denormalize(star: Star, with_employee: bool = False) -> DataFrame:
     """Fact joined back to its dimensions: the records again, with their surrogate ids."""
     out = star.payroll_records
     for table, key_col, _ in DIMENSIONS:
-        out = out.join(broadcast_if_small(getattr(star, table)), key_col, "inner")
+        out = out.join(star.lookup(table), key_col, "inner")
     if with_employee:
         out = out.join(star.employees, "employee_id", "inner")
     return out

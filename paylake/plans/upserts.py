@@ -23,7 +23,8 @@ def _max_id(df: DataFrame, id_col: str) -> int:
 
 def merge_names(known: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """Known (id, name) rows plus new names numbered max(id) + rank; ``is_new`` marks which."""
-    new = names.select(name_col).distinct().join(known.select(name_col), name_col, "left_anti")
+    values, taken = names.select(name_col).distinct(), known.select(F.col(name_col).alias("_known"))
+    new = values.join(taken, values[name_col].eqNullSafe(taken["_known"]), "left_anti")
     base = _max_id(known, id_col)
     numbered = assign_dense_ids(new, "_rank", order_cols=[name_col])
     new_rows = numbered.select((F.col("_rank") + F.lit(base)).cast("bigint").alias(id_col), name_col,

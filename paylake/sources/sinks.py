@@ -42,9 +42,14 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
 
 
-def new_snapshot_path(root: str) -> str:
+def _new_folder(root: str, kind: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/{kind}={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def new_snapshot_path(root: str) -> str:
+    """A new folder for a version that replaces the table, or set of tables, at ``root``."""
+    return _new_folder(root, "v")
 
 
 def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
@@ -80,12 +85,15 @@ def write_csv_folder(df: DataFrame, path: str) -> str:
     return path
 
 
-def append_batch(df: DataFrame, root: str) -> str:
-    """Append ``df`` to the table at ``root`` as a new batch folder; visible once committed."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{root.rstrip('/')}/b={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def new_batch_path(root: str) -> str:
+    """A new folder for rows to be appended to the tables at ``root``."""
+    return _new_folder(root, "b")
+
+
+def commit_folder(spark: SparkSession, path: str) -> None:
+    """Make a snapshot or batch that consists of several tables visible to readers, all at once."""
+    fs, folder, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False).close()
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
@@ -99,13 +107,3 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(f"{root.rstrip('/')}/{name}")
     return sorted(out)
-
-
-def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All committed batches of an appended table (an empty frame of ``schema`` when there are none)."""
-    paths = committed_batches(spark, root)
-    if not paths:
-        if schema is None:
-            raise FileNotFoundError(f"no committed batch under {root}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths)

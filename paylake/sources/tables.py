@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -14,32 +14,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a record table over every core when its scan yields fewer partitions than there are cores.
+def numbered_rows(spark: SparkSession, base_dir: str, name: str, id_col: str) -> DataFrame:
+    """A table with ``id_col``, numbering its rows from 1 by file and by place in the file.
 
-    A Parquet row group is the smallest unit a scan can split, so a table written as one large row group
-    is read by one task, and every per-row step after it (text cleaning, number parsing, dimension
-    lookups) runs on that task alone. A round-robin repartition hands those rows to all cores. A table
-    whose scan already has a partition per core is returned unchanged, with no shuffle added; filters and
-    column pruning still reach the scan below the repartition.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # A Spark Connect session exposes neither figure; the table is then read as stored.
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    The numbers belong to the stored rows: they stay the same in every run and under every filter, and nothing is
+    sorted or written for them. The joined side has one row per file, a list that Spark holds to plan the scan anyway."""
+    placed = read_table(spark, base_dir, name).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = placed.groupBy("_file").agg(F.count("*").alias("_rows"))
+    earlier = F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_file", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    return placed.join(F.broadcast(starts), "_file").withColumn(
+        id_col, F.col("_start") + F.col("_place") + 1).drop("_file", "_place", "_start")
 
 
 def read_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw payroll extract: every data column text, plus extract_batch and loaded_at."""
-    return spread_over_cores(read_table(spark, base_dir, "payroll_extract"))
+    return read_table(spark, base_dir, "payroll_extract")
 
 
 def read_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, typed payroll records (20 columns)."""
-    return spread_over_cores(read_table(spark, base_dir, "payroll_cleaned"))
+    return read_table(spark, base_dir, "payroll_cleaned")
 
 
 def read_known_agencies(spark: SparkSession, base_dir: str) -> DataFrame:

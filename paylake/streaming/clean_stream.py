@@ -1,31 +1,24 @@
 """Clean the payroll extract as it lands, batch after batch, and keep running overtime totals.
 
-Landed extract files are read with ``readStream`` (oldest first, ``maxFilesPerTrigger`` per
-micro-batch). Each micro-batch is handled in ``foreachBatch``:
-
-1. clean the landed rows exactly as the batch cleaning job does and drop duplicates within the batch;
-2. drop rows already written by earlier micro-batches: the earlier rows that equal a landed row are
-   found with a semi-join against the (size-checked, broadcast) batch, then removed from the batch
-   with an anti-join, so the large published side is scanned but never shuffled;
-3. write the new rows to ``<target>/batch-<id>/attempt-<uuid>`` (sorted by fiscal year, so Parquet
-   statistics skip other years), and their
-   per-(fiscal year, agency) count and sums to ``<totals>/batch-<id>/attempt-<uuid>``.
-
-The stream's checkpoint replays an unfinished micro-batch with the same files after a stop. A replay
-skips an output whose batch folder already holds a committed attempt, and readers take exactly one
-committed attempt per batch, so a restart neither loses nor doubles rows or totals.
+Landed extract files are read with ``readStream`` (oldest first, ``maxFilesPerTrigger`` per micro-batch) and cleaned
+exactly as the batch cleaning job does. ``dropDuplicates`` remembers every cleaned row in its state store, on disk, so a
+micro-batch looks up its own rows only and reads nothing that was written before. ``foreachBatch`` then writes the new
+rows to ``<target>/batch-<id>/attempt-<uuid>`` (sorted by fiscal year, so Parquet statistics skip other years), and
+their per-(fiscal year, agency) count and sums to ``<totals>/batch-<id>/attempt-<uuid>``.
+
+The stream's checkpoint replays an unfinished micro-batch with the same files and the same memory of earlier rows. The
+replay writes the same rows as another attempt, and readers take exactly one committed attempt per batch, so a restart
+neither loses nor doubles rows or totals.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylake.operators.joins import BROADCAST_ROW_LIMIT, is_small
 from paylake.plans.cleaning import clean_rows
 from paylake.schemas import CLEANED_COLUMNS, STUDY_YEARS
 from paylake.sources.sinks import _fs
@@ -37,8 +30,8 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch-{batch_id:012d}"
 
 
-def _committed_attempts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """One committed attempt folder per batch (the first in name order), optionally batches < before."""
+def _committed_attempts(spark: SparkSession, root: str) -> list[str]:
+    """One committed attempt folder per batch (the first in name order)."""
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -47,8 +40,6 @@ def _committed_attempts(spark: SparkSession, root: str, before: int | None = Non
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith("batch-")):
             continue
-        if before is not None and int(name.split("-")[1]) >= before:
-            continue
         attempts = sorted(a.getPath().getName() for a in fs.listStatus(status.getPath())
                           if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
         if attempts:
@@ -77,39 +68,29 @@ def _totals_schema() -> StructType:
                               "total_overtime_paid decimal(24,2), total_overtime_hours decimal(20,2)")
 
 
-def process_landed_batch(batch: DataFrame, batch_id: int, target_root: str, totals_root: str,
-                         years=STUDY_YEARS, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> None:
-    spark = batch.sparkSession
-    target_done = any(p.startswith(_batch_dir(target_root, batch_id) + "/")
-                      for p in _committed_attempts(spark, target_root))
-    totals_done = any(p.startswith(_batch_dir(totals_root, batch_id) + "/")
-                      for p in _committed_attempts(spark, totals_root))
-    if target_done and totals_done:
-        return
-    cleaned = clean_rows(batch, years).distinct()
-    earlier = _read_attempts(spark, _committed_attempts(spark, target_root, before=batch_id),
-                             cleaned.schema).select(*CLEANED_COLUMNS)
-    # The earlier rows matching the batch are distinct and at most as many as the batch's, so both
-    # hints rest on one size check of the batch.
-    batch_small = is_small(cleaned, broadcast_limit)
-    small = F.broadcast(cleaned) if batch_small else cleaned
-    cond = reduce(lambda a, b: a & b, [earlier[c].eqNullSafe(small[c]) for c in CLEANED_COLUMNS])
-    seen = earlier.join(small, cond, "left_semi")
-    seen_side = F.broadcast(seen) if batch_small else seen
-    cond2 = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(seen_side[c]) for c in CLEANED_COLUMNS])
-    new_rows = cleaned.join(seen_side, cond2, "left_anti")
+def write_new_rows(rows: DataFrame, batch_id: int, target_root: str, totals_root: str) -> None:
+    """Write a micro-batch's new rows, then their totals. The rows are always run through once, also in a replay: that
+    is what brings the memory of rows seen up to date."""
     attempt = f"attempt-{uuid.uuid4().hex}"
-    if not target_done:
-        new_rows.sortWithinPartitions("fiscal_year").write.mode("errorifexists").parquet(
-            f"{_batch_dir(target_root, batch_id)}/{attempt}")
-    if not totals_done:
-        written = [p for p in _committed_attempts(spark, target_root) if p.startswith(_batch_dir(target_root, batch_id) + "/")]
-        rows = _read_attempts(spark, written, cleaned.schema)
-        deltas = rows.groupBy("fiscal_year", "agency_name").agg(
-            F.count("*").alias("record_count"),
-            F.sum("total_overtime_paid").cast("decimal(24,2)").alias("total_overtime_paid"),
-            F.sum("overtime_hours").cast("decimal(20,2)").alias("total_overtime_hours"))
-        deltas.write.mode("errorifexists").parquet(f"{_batch_dir(totals_root, batch_id)}/{attempt}")
+    written = f"{_batch_dir(target_root, batch_id)}/{attempt}"
+    rows.sortWithinPartitions("fiscal_year").write.mode("errorifexists").parquet(written)
+    write_totals(_read_attempts(rows.sparkSession, [written], rows.schema), f"{_batch_dir(totals_root, batch_id)}/{attempt}")
+
+
+def write_totals(rows: DataFrame, path: str) -> None:
+    rows.groupBy("fiscal_year", "agency_name").agg(
+        F.count("*").alias("record_count"),
+        F.sum("total_overtime_paid").cast("decimal(24,2)").alias("total_overtime_paid"),
+        F.sum("overtime_hours").cast("decimal(20,2)").alias("total_overtime_hours")
+    ).write.mode("errorifexists").parquet(path)
+
+
+# The memory of rows seen is kept on the executors' disks, and only its changes go to the checkpoint.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_clean_stream(spark: SparkSession, landing_glob: str, target_root: str, totals_root: str,
@@ -117,11 +98,18 @@ def run_clean_stream(spark: SparkSession, landing_glob: str, target_root: str, t
     """Process every landed file not yet processed, micro-batch by micro-batch, then stop."""
     landed = (spark.readStream.schema(_extract_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing_glob))
-    query = (landed.writeStream
-             .foreachBatch(lambda df, batch_id: process_landed_batch(df, batch_id, target_root, totals_root, years))
-             .option("checkpointLocation", checkpoint_location)
-             .trigger(availableNow=True)
-             .start())
+    stream = (clean_rows(landed, years).dropDuplicates(CLEANED_COLUMNS).writeStream
+              .foreachBatch(lambda rows, batch_id: write_new_rows(rows, batch_id, target_root, totals_root))
+              .option("checkpointLocation", checkpoint_location)
+              .trigger(availableNow=True))
+    earlier = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        query = stream.start()
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 

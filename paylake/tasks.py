@@ -2,7 +2,7 @@
 
 ``base_dir`` is a folder of Parquet tables named ``<table>.parquet`` (payroll_extract, payroll_cleaned,
 known_agencies, known_titles, known_employees). Each function reads the tables it needs and returns a
-DataFrame; nothing is collected here except small metadata. The cleaned table, the nested records and the merged
+DataFrame; nothing is collected here except small metadata. The cleaned table, the star, the nested records and the merged
 dimensions have one place each per data folder below the shared ``spark.checkpoint.dir``, and a new run replaces what
 readers see there; other jobs write to a fresh folder.
 """
@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.plans import analytics, charts, checks, cleaning, dashboard, nested_questions as nq
 from paylake.plans import paired, profile, publish, star_questions as sq, upserts
 from paylake.plans.export import export_question_results as _export
-from paylake.plans.nested import build_nested, nested_load_check as _nested_load_check, write_nested
+from paylake.plans.nested import build_nested, nested_for_counts as _nested_for_counts
+from paylake.plans.nested import nested_load_check as _nested_load_check, write_nested
+from paylake.plans.publish import write_star
 from paylake.plans.records import clean_text_second_pass as _second_pass
 from paylake.plans.star import Star, table_row_counts as _table_row_counts
+from paylake.schemas import FACT_TABLE
 from paylake.session import new_run_folder, published_root
 from paylake.sources.raw import header_mapping, read_na_tokens as _read_na_tokens
 from paylake.sources.sinks import read_snapshot, write_snapshot
 from paylake.sources.tables import (
-    read_cleaned, read_extract, read_known_agencies, read_known_employees, read_known_titles,
+    numbered_rows, read_cleaned, read_extract, read_known_agencies, read_known_employees, read_known_titles,
 )
 
 
@@ -31,21 +34,25 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, base_dir: str) -> Star:
-    return Star(records(spark, base_dir))
+    numbered = numbered_rows(spark, base_dir, "payroll_cleaned", "payroll_record_id")
+    return Star(records(spark, base_dir), numbered=_second_pass(numbered, "payroll_record_id"))
 
 
 def nested(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_nested(star(spark, base_dir))
 
 
-def star_for_counts(spark: SparkSession, base_dir: str) -> Star:
-    """The star for questions that count employees but return no employee id."""
-    return Star(records(spark, base_dir), by_identity=True)
+def nested_for_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _nested_for_counts(records(spark, base_dir))
 
 
-def nested_for_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nested records for questions that count employees but return no employee id."""
-    return build_nested(star_for_counts(spark, base_dir))
+def both_layouts(spark: SparkSession, base_dir: str) -> tuple[Star, DataFrame]:
+    """The star and the nested records of a data folder, each written once for many questions."""
+    folder = new_run_folder(spark, "layouts")
+    built = star(spark, base_dir)
+    stored = write_star(built, f"{folder}/star")
+    dimensions = {name: table for name, table in stored.tables().items() if name != FACT_TABLE}
+    return stored, spark.read.parquet(write_nested(build_nested(Star(built.records, dimensions)), f"{folder}/nested"))
 
 
 # ---- star-layout questions ------------------------------------------------------------------------
@@ -58,7 +65,7 @@ def agency_overtime_reliance(spark, base_dir):
 
 
 def agency_total_compensation(spark, base_dir):
-    return sq.agency_total_compensation(star_for_counts(spark, base_dir))
+    return sq.agency_total_compensation(star(spark, base_dir))
 
 
 def fiscal_year_spend(spark, base_dir):
@@ -66,7 +73,7 @@ def fiscal_year_spend(spark, base_dir):
 
 
 def title_avg_overtime(spark, base_dir):
-    return sq.title_avg_overtime(star_for_counts(spark, base_dir))
+    return sq.title_avg_overtime(star(spark, base_dir))
 
 
 def title_avg_compensation_annual(spark, base_dir):
@@ -82,7 +89,7 @@ def employee_overtime_rank(spark, base_dir):
 
 
 def agency_overtime_per_employee(spark, base_dir):
-    return sq.agency_overtime_per_employee(star_for_counts(spark, base_dir))
+    return sq.agency_overtime_per_employee(star(spark, base_dir))
 
 
 def low_overtime_rate_records(spark, base_dir):
@@ -136,7 +143,7 @@ def top_overtime_records(spark, base_dir):
 
 
 def agency_hours_per_head(spark, base_dir):
-    return paired.agency_hours_per_head(star_for_counts(spark, base_dir))
+    return paired.agency_hours_per_head(star(spark, base_dir))
 
 
 def title_avg_overtime_no_floor(spark, base_dir):
@@ -144,7 +151,7 @@ def title_avg_overtime_no_floor(spark, base_dir):
 
 
 def agency_ot_spend(spark, base_dir):
-    return paired.agency_ot_spend(star_for_counts(spark, base_dir))
+    return paired.agency_ot_spend(star(spark, base_dir))
 
 
 def agency_ot_ratio(spark, base_dir):
@@ -152,7 +159,7 @@ def agency_ot_ratio(spark, base_dir):
 
 
 def year_spend(spark, base_dir):
-    return paired.year_spend(star_for_counts(spark, base_dir))
+    return paired.year_spend(star(spark, base_dir))
 
 
 def title_avg_compensation_floor10(spark, base_dir):
@@ -160,7 +167,7 @@ def title_avg_compensation_floor10(spark, base_dir):
 
 
 def agency_comp_per_head(spark, base_dir):
-    return paired.agency_comp_per_head(star_for_counts(spark, base_dir))
+    return paired.agency_comp_per_head(star(spark, base_dir))
 
 
 def agency_ot_total(spark, base_dir):
@@ -180,8 +187,7 @@ def high_compensation_summary(spark, base_dir):
 
 
 def layout_parity(spark, base_dir):
-    s = star(spark, base_dir)
-    return paired.layout_parity(s, build_nested(s))
+    return paired.layout_parity(*both_layouts(spark, base_dir))
 
 
 # ---- chart data -----------------------------------------------------------------------------------
@@ -247,7 +253,7 @@ def table_row_counts(spark, base_dir):
 
 
 def build_star_schema(spark, base_dir):
-    return publish.build_star_schema(star(spark, base_dir), new_run_folder(spark, "star"))
+    return publish.build_star_schema(star(spark, base_dir), published_root(spark, base_dir, "star"))
 
 
 def load_star_tables(spark, base_dir):
@@ -467,8 +473,7 @@ def upsert_star_dimensions(spark, base_dir):
 
 
 def export_question_results(spark, base_dir):
-    s = star(spark, base_dir)
-    return _export(s, build_nested(s), new_run_folder(spark, "exports"))
+    return _export(*both_layouts(spark, base_dir), new_run_folder(spark, "exports"))
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:

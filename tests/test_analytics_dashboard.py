@@ -10,7 +10,7 @@ import pytest
 from paylake import tasks
 from paylake.plans import analytics, checks, dashboard, upserts
 from paylake.plans.checks import CheckFailed
-from paylake.plans.publish import load_star_tables
+from paylake.plans.publish import load_star_tables, read_loaded_star
 from paylake.plans.star import Star
 from paylake.schemas import IDENTITY_COLUMNS
 from paylake.sources.tables import read_known_employees, read_known_titles, read_known_agencies
@@ -168,7 +168,7 @@ def test_load_star_tables_refuses_a_repeated_load(spark, sf001, tmp_path):
     assert all(r["rows_appended"] == r["rows_published"] for r in first.values())
     with pytest.raises(CheckFailed):
         load_star_tables(Star(tasks.records(spark, sf001)), root)
-    after = spark.read.parquet(f"{root}/payroll_records/b=*").count()
+    after = read_loaded_star(spark, root).payroll_records.count()
     assert after == first["payroll_records"]["rows_published"]
 
 

@@ -1,11 +1,10 @@
-"""The streaming job's per-batch step: re-sent rows are written once, replays change nothing, and the
-broadcast and shuffle plans of the duplicate check give the same rows."""
+"""The streaming job, stopped and restarted: every cleaned row is written and counted once."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from paylake.plans import cleaning
-from paylake.streaming import process_landed_batch, read_stream_cleaned, read_stream_totals
+from paylake.streaming import clean_stream, read_stream_cleaned, read_stream_totals, run_clean_stream
 
 COLS = ("fiscal_year payroll_number agency_name last_name first_name mid_init agency_start_date work_location_borough "
         "title_description leave_status_as_of_june_30 base_salary pay_basis regular_hours regular_gross_paid ot_hours "
@@ -25,14 +24,27 @@ def _batch(spark, rows, label):
         "loaded_at", F.current_timestamp())
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_batches_write_each_row_once(spark, tmp_path, limit):
-    target, totals = str(tmp_path / "cleaned"), str(tmp_path / "totals")
+def test_a_restarted_stream_writes_each_row_once(spark, tmp_path, monkeypatch):
+    landing, target, totals, checkpoint = (str(tmp_path / name) for name in ("landing", "cleaned", "totals", "checkpoint"))
     first, second = _batch(spark, [A, A, B], "FY2024-R01"), _batch(spark, [B, C], "FY2024-R01-RESEND")
-    process_landed_batch(first, 0, target, totals, broadcast_limit=limit)
-    process_landed_batch(second, 1, target, totals, broadcast_limit=limit)
-    # A replay of a finished batch writes nothing more.
-    process_landed_batch(second, 1, target, totals, broadcast_limit=limit)
+
+    def run():
+        run_clean_stream(spark, f"{landing}/*/*.parquet", target, totals, checkpoint, max_files_per_trigger=100)
+
+    first.write.parquet(f"{landing}/1")
+    run()
+    second.write.parquet(f"{landing}/2")
+
+    def stop(rows, path):
+        raise RuntimeError("stopped between the rows and their totals")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(clean_stream, "write_totals", stop)
+        with pytest.raises(Exception, match="stopped between"):
+            run()
+    run()
+    run()  # nothing new has landed
+
     got = read_stream_cleaned(spark, target)
     expected = cleaning.clean_payroll_extract(first.unionByName(second))
     assert got.count() == 3

@@ -1,4 +1,4 @@
-"""Work tables, core spreading and the cleaning job's report, checked against brute-force answers."""
+"""Work tables, row numbers and the cleaning job's report, checked against brute-force answers."""
 
 import datetime
 from decimal import Decimal
@@ -9,7 +9,7 @@ from paylake import tasks
 from paylake.plans import cleaning
 from paylake.session import published_root
 from paylake.sources.sinks import latest_snapshot, materialize
-from paylake.sources.tables import read_extract, spread_over_cores
+from paylake.sources.tables import numbered_rows, read_extract
 
 
 def _same_rows(a, b) -> bool:
@@ -25,13 +25,13 @@ def test_materialize_round_trip_is_exact(spark):
     assert _same_rows(back, df) and back.count() == 4
 
 
-def test_spread_over_cores_keeps_every_row(spark):
-    one = spark.range(0, 1000, 1, numPartitions=1).withColumn("v", F.col("id") % 7)
-    spread = spread_over_cores(one)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert _same_rows(spread, one)
-    wide = spark.range(0, 1000, 1, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread_over_cores(wide) is wide
+def test_rows_are_numbered_by_their_place(spark, tmp_path):
+    spark.range(0, 1000, 1, numPartitions=3).withColumn("v", F.col("id") % 7).write.parquet(str(tmp_path / "t.parquet"))
+    numbered = numbered_rows(spark, str(tmp_path), "t", "n")
+    everything = {r["id"]: r["n"] for r in numbered.collect()}
+    assert sorted(everything.values()) == list(range(1, 1001))
+    # A filter changes no number.
+    assert {r["id"]: r["n"] for r in numbered.where("v = 3").collect()} == {i: n for i, n in everything.items() if i % 7 == 3}
 
 
 def test_clean_job_report_matches_brute_force(spark, data_root, tmp_path):
