@@ -13,11 +13,6 @@ def identity_struct(prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in IDENTITY_COLUMNS])
 
 
-def headcount(key: Column | None = None, nulls: str = "ignore") -> Column:
-    """Distinct count of ``key`` (default: the identity). With ``nulls='member'`` a null key counts as one
-    member, as a set-based count does; with ``'ignore'`` nulls are not counted, as SQL does."""
-    key = identity_struct() if key is None else key
-    distinct = F.count_distinct(key)
-    if nulls == "member":
-        return distinct + F.max(key.isNull().cast("int"))
-    return distinct
+def headcount() -> Column:
+    """Number of distinct identities."""
+    return F.count_distinct(identity_struct())

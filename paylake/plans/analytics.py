@@ -12,6 +12,7 @@ from paylake.operators.identity import headcount
 from paylake.operators.joins import broadcast_if_small
 from paylake.operators.sketches import approx_quantiles
 from paylake.schemas import IDENTITY_COLUMNS
+from paylake.sources.sinks import materialize
 
 
 def approx_agency_headcount(records: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def title_pay_profiles(records: DataFrame) -> DataFrame:
 def title_pay_clusters(records: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """Group titles into ``k`` pay profiles by k-means on standardized average base, overtime and other
     pay (Spark ML: distributed Lloyd iterations with k-means|| initialization)."""
-    profiles = title_pay_profiles(records)
+    # Fitting reads the profiles many times, so they are computed once.
+    profiles = materialize(title_pay_profiles(records), "title-profiles")
     features = ["avg_base_salary", "avg_overtime_paid", "avg_other_pay"]
     vec = VectorAssembler(inputCols=features, outputCol="_raw").transform(profiles)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
@@ -76,11 +78,13 @@ def title_pay_clusters(records: DataFrame, k: int = 4, seed: int = 7, max_iter:
                                           F.col("cluster").cast("int").alias("cluster"))
 
 
-def overtime_model(records: DataFrame, min_records: int = 5) -> DataFrame:
+def overtime_model(records: DataFrame, prior_records: int = 5) -> DataFrame:
     """Per title: least-squares line of overtime pay on overtime hours, with the residual spread, fitted in
     one pass from means, variances and the covariance. Spark merges these as centred moments, which
-    stay accurate over very large groups where raw sums of squares would cancel. Titles with too few
-    records or no spread in hours use the overall line."""
+    stay accurate over very large groups where raw sums of squares would cancel.
+
+    A title's line is blended with the overall one, which weighs as much as ``prior_records`` records: few records move
+    it little, many decide it. Titles without spread in hours use the overall line. own_weight is the title's part."""
     x, y = F.col("overtime_hours").cast("double"), F.col("total_overtime_paid").cast("double")
     moments = [F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.var_pop(x).alias("vx"),
                F.var_pop(y).alias("vy"), F.covar_pop(x, y).alias("cxy"),
@@ -102,15 +106,14 @@ def overtime_model(records: DataFrame, min_records: int = 5) -> DataFrame:
     title_fit = fitted(per_title)
     global_fit = fitted(overall).select(F.col("slope").alias("g_slope"), F.col("intercept").alias("g_intercept"),
                                         F.col("residual_sd").alias("g_sd"))
-    usable = (F.col("n") >= min_records) & F.col("hours_vary")
+    weight = F.when(F.col("hours_vary"), F.col("n") / (F.col("n") + F.lit(prior_records))).otherwise(F.lit(0.0))
     # The overall line is one row of moments; it is read once and applied as literals.
     g = global_fit.first()
+    blend = lambda own, overall: (F.lit(g[overall]) + weight * (F.col(own) - F.lit(g[overall]))).alias(own)
     return title_fit.select(
         "title_description", F.col("n").alias("training_records"),
-        F.when(usable, F.col("slope")).otherwise(F.lit(g["g_slope"])).alias("slope"),
-        F.when(usable, F.col("intercept")).otherwise(F.lit(g["g_intercept"])).alias("intercept"),
-        F.when(usable, F.col("residual_sd")).otherwise(F.lit(g["g_sd"])).alias("residual_sd"),
-        usable.alias("own_fit"))
+        blend("slope", "g_slope"), blend("intercept", "g_intercept"), blend("residual_sd", "g_sd"),
+        weight.alias("own_weight"))
 
 
 def score_overtime(records: DataFrame, model: DataFrame) -> DataFrame:
@@ -123,9 +126,9 @@ def score_overtime(records: DataFrame, model: DataFrame) -> DataFrame:
         F.when(F.col("residual_sd") > 0, F.abs(resid) / F.col("residual_sd")).alias("anomaly_score"))
 
 
-def overtime_anomaly_scores(records: DataFrame, min_records: int = 5) -> DataFrame:
+def overtime_anomaly_scores(records: DataFrame, prior_records: int = 5) -> DataFrame:
     """Fit the per-title overtime model on all records and score every record."""
-    scored = score_overtime(records, overtime_model(records, min_records))
+    scored = score_overtime(records, overtime_model(records, prior_records))
     return scored.select("fiscal_year", "agency_name", "title_description", "first_name", "last_name",
                          "overtime_hours", "total_overtime_paid", "expected_overtime_paid", "residual",
                          "anomaly_score")

@@ -72,7 +72,6 @@ def publish_chart_data(records: DataFrame, out_dir: str) -> DataFrame:
     spark = records.sparkSession
     rows = []
     for name, build in CHARTS.items():
-        data = build(records)
-        path = write_csv_folder(data.coalesce(1), f"{out_dir.rstrip('/')}/{name}")
-        rows.append((name, spark.read.option("header", True).csv(path).count(), path))
+        path = f"{out_dir.rstrip('/')}/{name}"
+        rows.append((name, write_csv_folder(build(records).coalesce(1), path), path))
     return spark.createDataFrame(rows, "chart string, row_count bigint, path string")

@@ -43,6 +43,6 @@ def export_question_results(star: Star, nested: DataFrame, out_dir: str) -> Data
     rows = []
     answers = [(n, q(star)) for n, q in STAR_QUESTIONS.items()] + [(n, q(nested)) for n, q in NESTED_QUESTIONS.items()]
     for name, answer in answers:
-        path = write_csv_folder(answer, f"{out_dir.rstrip('/')}/{name}")
-        rows.append((name, spark.read.option("header", True).csv(path).count(), path))
+        path = f"{out_dir.rstrip('/')}/{name}"
+        rows.append((name, write_csv_folder(answer, path), path))
     return spark.createDataFrame(rows, "question string, row_count bigint, path string")

@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.session import new_run_folder
 
@@ -79,10 +80,12 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_csv_folder(df: DataFrame, path: str) -> str:
-    """Write a result as a headered CSV folder (one file per task; callers coalesce small results)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
-    return path
+def write_csv_folder(df: DataFrame, path: str) -> int:
+    """Write a result as a headered CSV folder (one file per task; callers coalesce small results). Returns the number
+    of rows, counted while they are written: text may hold line breaks, so lines of the files don't tell it."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("header", True).csv(path)
+    return written.get["rows"]
 
 
 def new_batch_path(root: str) -> str:

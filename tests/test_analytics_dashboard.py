@@ -13,7 +13,7 @@ from paylake.plans.checks import CheckFailed
 from paylake.plans.publish import load_star_tables, read_loaded_star
 from paylake.plans.star import Star
 from paylake.schemas import IDENTITY_COLUMNS
-from paylake.sources.tables import read_known_employees, read_known_titles, read_known_agencies
+from paylake.sources.tables import read_cleaned, read_known_employees, read_known_titles, read_known_agencies
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,35 @@ def test_dash_top_agencies_brute_force(spark, sf001, base_pd):
         assert sorted(got[(y, b)], key=lambda t: (-t[1], t[0])) == list(top.itertuples(index=False, name=None))
 
 
+def test_dash_histogram_bins(spark):
+    # Made-up selection: pay from 0 to 300 in 30 bins of 10; an edge opens its bin, and the last bin is closed.
+    pays = [0.0, 9.0, 10.0, 155.0, 290.0, 300.0, 300.0]
+    base = spark.createDataFrame([(2024, "BRONX", "A", 1.0, p) for p in pays],
+                                 "fiscal_year int, work_location_borough string, agency_name string, overtime_hours double, total_overtime_paid double")
+    rows = [r for r in dashboard.dash_overtime_histogram(base).collect() if r["year_choice"] == "2024" and r["borough_choice"] == "BRONX"]
+    assert sorted((r["bin"], r["bin_start"], r["bin_end"], r["record_count"]) for r in rows) == [
+        (0, 0.0, 10.0, 2), (1, 10.0, 20.0, 1), (15, 150.0, 160.0, 1), (29, 290.0, 300.0, 3)]
+
+
+def test_dash_top_titles_brute_force(spark, sf001, base_pd):
+    got = tasks.dash_top_titles(spark, sf001).toPandas()
+    for y, b, sel in _choices(base_pd):
+        rows = got[(got["year_choice"] == y) & (got["borough_choice"] == b)]
+        titles = sel.groupby("title_description")["total_overtime_paid"].agg(["mean", "count"])
+        assert np.allclose(sorted(rows["avg_overtime_paid"], reverse=True), titles["mean"].nlargest(10))
+        assert (titles.loc[rows["title_description"], "count"].to_numpy() == rows["record_count"].to_numpy()).all()
+
+
+def test_dash_base_selects_and_tidies(spark, sf001, base_pd):
+    cleaned = read_cleaned(spark, sf001).toPandas()
+    borough = cleaned["work_location_borough"].str.strip().str.upper()
+    shown = borough.isin(["MANHATTAN", "BROOKLYN", "QUEENS", "BRONX", "RICHMOND"]) & (
+        cleaned["overtime_hours"].astype(float) >= 0) & (cleaned["total_overtime_paid"].astype(float) >= 0)
+    assert len(base_pd) == shown.sum()
+    assert sorted(base_pd["work_location_borough"]) == sorted(borough[shown])
+    assert math.isclose(base_pd["total_overtime_paid"].sum(), cleaned["total_overtime_paid"][shown].astype(float).sum())
+
+
 def test_dash_histogram_covers_every_row(spark, sf001, base_pd):
     hist = tasks.dash_overtime_histogram(spark, sf001).toPandas()
     assert hist["bin"].between(0, 29).all()
@@ -103,23 +132,26 @@ def test_quantiles_within_rank_error(records, records_pd):
 
 
 def test_overtime_model_matches_least_squares(records, records_pd):
-    model = analytics.overtime_model(records, min_records=5).toPandas().set_index("title_description")
+    model = analytics.overtime_model(records, prior_records=5).toPandas().set_index("title_description")
     x_all = records_pd["overtime_hours"].astype(float)
     y_all = records_pd["total_overtime_paid"].astype(float)
     g_slope, g_intercept = np.polyfit(x_all, y_all, 1)
+    g_sd = math.sqrt(((y_all - g_intercept - g_slope * x_all) ** 2).sum() / (len(x_all) - 2))
     for title, grp in records_pd.groupby("title_description"):
         x, y = grp["overtime_hours"].astype(float).to_numpy(), grp["total_overtime_paid"].astype(float).to_numpy()
         row = model.loc[title]
-        if len(x) >= 5 and np.var(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-            assert bool(row["own_fit"])
-            resid = y - (intercept + slope * x)
-            # One-pass moments carry rounding of about 1e-6 of the spread of y.
-            assert math.isclose(row["residual_sd"], math.sqrt((resid ** 2).sum() / max(len(x) - 2, 1)),
-                                rel_tol=1e-6, abs_tol=1e-6 * max(1.0, float(np.std(y))))
-        else:
-            slope, intercept = g_slope, g_intercept
-            assert not bool(row["own_fit"])
+        slope, intercept, sd, weight = g_slope, g_intercept, g_sd, 0.0
+        if x.min() < x.max():
+            weight = len(x) / (len(x) + 5)
+            own_slope = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
+            own_intercept = y.mean() - own_slope * x.mean()
+            own_sd = math.sqrt(((y - own_intercept - own_slope * x) ** 2).sum() / max(len(x) - 2, 1))
+            slope, intercept, sd = (
+                weight * own + (1 - weight) * overall
+                for own, overall in ((own_slope, g_slope), (own_intercept, g_intercept), (own_sd, g_sd)))
+        assert math.isclose(row["own_weight"], weight)
+        # One-pass moments carry rounding of about 1e-6 of the spread of y.
+        assert math.isclose(row["residual_sd"], sd, rel_tol=1e-6, abs_tol=1e-6 * max(1.0, float(np.std(y))))
         assert math.isclose(row["slope"], slope, rel_tol=1e-6, abs_tol=1e-6)
         assert math.isclose(row["intercept"], intercept, rel_tol=1e-6, abs_tol=1e-4)
     scores = analytics.overtime_anomaly_scores(records)
@@ -132,6 +164,16 @@ def test_title_pay_clusters_cover_every_title(records, records_pd):
     assert got["cluster"].between(0, 3).all()
 
 
+def test_title_pay_clusters_part_different_pay(spark):
+    # Made-up titles in two groups whose pay differs tenfold.
+    rows = [(f"{group} {i}", pay + i, pay / 10 + i, pay / 100) for group, pay in (("LOW", 1000.0), ("HIGH", 10000.0)) for i in range(6)]
+    records = spark.createDataFrame(rows, "title_description string, base_salary double, total_overtime_paid double, total_other_pay double")
+    groups = {}
+    for r in analytics.title_pay_clusters(records, k=2).collect():
+        groups.setdefault(r["title_description"].split()[0], set()).add(r["cluster"])
+    assert len(groups["LOW"]) == len(groups["HIGH"]) == 1 and groups["LOW"] != groups["HIGH"]
+
+
 def test_upsert_known_employees_keeps_ids_and_adds_the_rest(spark, sf001, records, records_pd):
     known = read_known_employees(spark, sf001)
     merged = upserts.upsert_known_employees(records, known).toPandas()
