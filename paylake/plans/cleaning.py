@@ -90,8 +90,9 @@ def derive_shares(extract: DataFrame) -> DataFrame:
                          safe_share(F.col("overtime_hours"), F.col("total_hours")).alias("overtime_hours_share"))
 
 
-def clean_rows(extract: DataFrame, years=STUDY_YEARS, drop_negative: bool = False) -> DataFrame:
-    """Cleaned rows of the kept years before duplicate removal (20 columns, shares as doubles)."""
+def clean_rows(extract: DataFrame, years=STUDY_YEARS, drop_negative: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned rows of the kept years before duplicate removal (20 columns, shares as doubles), with the
+    columns in ``keep`` as they were delivered."""
     kept = clean_year_filter(extract, years)
     typed = kept.select(
         fiscal_year_int().alias("fiscal_year"),
@@ -100,6 +101,7 @@ def clean_rows(extract: DataFrame, years=STUDY_YEARS, drop_negative: bool = Fals
         clean_date("agency_start_date").alias("agency_start_date"),
         *[clean_money(src).alias(dst) for dst, src in MONEY_SOURCES.items()],
         *[clean_hours(src).alias(dst) for dst, src in HOURS_SOURCES.items()],
+        *keep,
     )
     if drop_negative:
         typed = drop_negative_rows(typed)
@@ -112,7 +114,7 @@ def clean_rows(extract: DataFrame, years=STUDY_YEARS, drop_negative: bool = Fals
     # The cleaned table is read back by a CSV reader: text now spelled as a missing-value word is null
     # there, and so is an empty middle initial. Apply the same here so every reader agrees.
     typed = typed.withColumns({c: na_to_null(F.col(c)) for c in CLEANED_TEXT})
-    return typed.select(*CLEANED_COLUMNS)
+    return typed.select(*CLEANED_COLUMNS, *keep)
 
 
 def drop_negative_rows(df: DataFrame, columns: list[str] = NEGATIVE_CHECK_COLUMNS) -> DataFrame:

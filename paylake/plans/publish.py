@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from paylake.plans.checks import CheckFailed, assert_no_violations, star_violations
 from paylake.plans.star import KEY_TYPES, Star, table_row_counts
 from paylake.plans.upserts import merge_names, upsert_known_employees
-from paylake.schemas import DIMENSIONS, EMPLOYEE_COLUMNS, FACT_TABLE, FOREIGN_KEYS, LOAD_ORDER, STAR_COLUMN_COUNTS
+from paylake.schemas import DIMENSIONS, EMPLOYEE_COLUMNS, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, IDENTITY_COLUMNS, LOAD_ORDER
+from paylake.schemas import STAR_COLUMN_COUNTS
 from paylake.sources.sinks import commit_folder, committed_batches, latest_snapshot, new_batch_path, new_snapshot_path
 
 _KEYS = {t: k for t, k, _ in DIMENSIONS} | {"employees": "employee_id", FACT_TABLE: "payroll_record_id"}
@@ -85,6 +86,36 @@ def continued_star(records: DataFrame, published: Star) -> Star:
         FACT_TABLE: facts.withColumn("payroll_record_id", F.col("payroll_record_id") + F.lit(last))})
 
 
+def continue_star_load(star: Star, agencies: DataFrame, titles: DataFrame, employees: DataFrame, root: str) -> DataFrame:
+    """Load records as facts that use the ids of dimensions loaded earlier; returns the facts written.
+
+    New names and identities get further ids and are written before the facts. An identity that was loaded under several
+    ids gets the smallest. A fact without its dimension row stops the load, and a load shows only once it is complete, so
+    a stopped one is simply run again."""
+    folder = new_snapshot_path(root)
+    spark = star.records.sparkSession
+    merged = {
+        "agencies": (merge_names(agencies, star.records, "agency_id", "agency_name"), "agency_id", ["agency_name"]),
+        "job_titles": (merge_names(titles, star.records, "title_id", "title_description"), "title_id", ["title_description"]),
+        "employees": (upsert_known_employees(star.records, employees), "employee_id", IDENTITY_COLUMNS),
+    }
+    stored = {}
+    for name, (rows, key, values) in merged.items():
+        rows.write.parquet(f"{folder}/{name}")
+        stored[name] = spark.read.parquet(f"{folder}/{name}").groupBy(*values).agg(F.min(key).alias(key))
+    # New ids lie above all known ones.
+    last_known = employees.agg(F.max("employee_id")).first()[0] or 0
+    loaded = Star(star.records, stored, star.numbered).payroll_records.withColumn(
+        "is_new_employee", F.col("employee_id") > F.lit(last_known))
+    loaded.select("payroll_record_id", "employee_id", "is_new_employee", *FACT_COLUMNS[2:]).write.parquet(f"{folder}/{FACT_TABLE}")
+    facts = spark.read.parquet(f"{folder}/{FACT_TABLE}")
+    missing = facts.agg(*[F.count_if(F.col(key).isNull()).alias(key) for key, _ in FOREIGN_KEYS]).first().asDict()
+    if any(missing.values()):
+        raise CheckFailed(f"load refused, facts without their dimension row: {missing}")
+    commit_folder(spark, folder)
+    return facts
+
+
 def load_star_tables(star: Star, root: str) -> DataFrame:
     """Append a star build to the published tables at ``root``, dimensions before facts.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.plans import analytics, charts, checks, cleaning, dashboard, nested_questions as nq
+from paylake.plans import analytics, charts, checks, cleaning, dashboard, deliveries, identities, nested_questions as nq
 from paylake.plans import paired, profile, publish, star_questions as sq, upserts
 from paylake.plans.export import export_question_results as _export
 from paylake.plans.nested import build_nested, nested_for_counts as _nested_for_counts
@@ -260,6 +260,12 @@ def load_star_tables(spark, base_dir):
     return publish.load_star_tables(star(spark, base_dir), new_run_folder(spark, "star-loads"))
 
 
+def continue_star_load(spark, base_dir):
+    return publish.continue_star_load(
+        star(spark, base_dir), read_known_agencies(spark, base_dir), read_known_titles(spark, base_dir),
+        read_known_employees(spark, base_dir), published_root(spark, base_dir, "continued-star"))
+
+
 def check_primary_keys(spark, base_dir):
     return checks.check_primary_keys(star(spark, base_dir))
 
@@ -366,6 +372,14 @@ def cleaning_run_report(spark, base_dir):
     return cleaning.run_report(report)
 
 
+def backfill_fiscal_years(spark, base_dir):
+    return deliveries.backfill_fiscal_years(read_extract(spark, base_dir), published_root(spark, base_dir, "cleaned"))
+
+
+def reconcile_landing_batches(spark, base_dir):
+    return deliveries.reconcile_landing_batches(read_extract(spark, base_dir))
+
+
 def unparseable_value_report(spark, base_dir):
     extract = read_extract(spark, base_dir)
     profile.quarantine_rows(extract).write.mode("errorifexists").parquet(new_run_folder(spark, "quarantine"))
@@ -451,6 +465,14 @@ def overtime_concentration(spark, base_dir):
     return analytics.overtime_concentration(records(spark, base_dir))
 
 
+def employee_identity_collisions(spark, base_dir):
+    return identities.identity_collisions(read_extract(spark, base_dir))
+
+
+def match_agency_employees(spark, base_dir):
+    return identities.match_agency_employees(records(spark, base_dir))
+
+
 def title_pay_clusters(spark, base_dir):
     return analytics.title_pay_clusters(records(spark, base_dir))
 
