@@ -21,17 +21,22 @@ from paylake.llm.worktables import work_table
 
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|г-жа|κυρία"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|Signor|господин|г-н|κύριος"
-_NAME = r"[^\W\d_]++(?:['’-][^\W\d_]++)*+"
+_NAME = re.compile(r"[^\W\d_]++(?:['’-][^\W\d_]++)*+")
+_EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 
 #: Possessive quantifiers keep the search linear in long runs without white space.
 _ENTITY = re.compile(
-    r"(?P<email>(?<![\w.%+-])[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
+    rf"(?P<email>{_EMAIL})"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?P<gap3>[ .-])\d{3}(?P=gap3)\d{4})(?!\w))"
     r"|(?P<id>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])(?:\d{15,16}|\d{4}(?P<gap4>[ -])\d{4}(?P=gap4)\d{4}(?P=gap4)\d{4}|\d{4}(?P<gap6>[ -])\d{6}(?P=gap6)\d{5})(?![\w-]))"
     r"|(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
-    rf"|(?:(?<!\w)(?:(?P<female>{_FEMALE})|(?P<male>{_MALE}))\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME}){{0,2}}))"
+    rf"|(?P<title>(?<!\w)(?:(?P<female>{_FEMALE})|{_MALE})\.?[ ])"
 )
+_AT_EMAIL = re.compile(_EMAIL)
+_TITLES = frozenset(f"{_FEMALE}|{_MALE}".split("|"))
+#: Words of a name that are taken after a title, at most.
+_NAME_WORDS = 3
 
 #: No entity crosses a line, and only lines with one of these signs or titles can hold one.
 _LINE = re.compile(r"[^\n]++")
@@ -58,25 +63,39 @@ def _luhn(digits: str) -> bool:
     return (sum(back[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in back[1::2])) % 10 == 0
 
 
+def _titled_name(text: str, start: int, stop: int) -> list[tuple[int, int]]:
+    """Places of the name's words from ``start`` on: capitalised words that are neither titles nor the start of an email."""
+    words: list[tuple[int, int]] = []
+    while len(words) < _NAME_WORDS:
+        word = _NAME.match(text, start, stop)
+        if not word or not word[0][0].isupper() or word[0] in _TITLES or _AT_EMAIL.match(text, start, stop):
+            break
+        words.append(word.span())
+        if text[word.end() : word.end() + 1] != " ":
+            break
+        start = word.end() + 1
+    return words
+
+
 def find_entities(text: str) -> list[tuple[str, str, int, int]]:
     """(kind, value, start, end) of every entity, in text order; value is the same however the entity is written."""
     found = []
-    lines = (line.span() for line in _LINE.finditer(text))
-    likely = (span for span in lines if _SIGN.search(text, *span) or _TITLE.search(text, *span))
-    for match in (match for span in likely for match in _ENTITY.finditer(text, *span)):
-        if match["name"] is None:
-            kind = next(k for k in ("email", "phone", "id", "card", "address") if match[k] is not None)
-            value = match[0].lower() if kind == "email" else match[0] if kind == "address" else re.sub(r"\D", "", match[0])
-            found.append((kind, value, match.start(), match.end()))
+    for line in _LINE.finditer(text):
+        at, stop = line.span()
+        if not _SIGN.search(text, at, stop) and not _TITLE.search(text, at, stop):
             continue
-        words = []
-        for word in re.finditer(_NAME, match["name"]):
-            if not word[0][0].isupper():
-                break
-            words.append((word[0].lower(), match.start("name") + word.start(), match.start("name") + word.end()))
-        for place, (value, start, end) in enumerate(words):
-            kind = "family" if place == len(words) - 1 else "female" if match["female"] else "male"
-            found.append((kind, value, start, end))
+        while match := _ENTITY.search(text, at, stop):
+            at = match.end()
+            if match["title"] is None:
+                kind = next(k for k in ("email", "phone", "id", "card", "address") if match[k] is not None)
+                value = match[0].lower() if kind == "email" else match[0] if kind == "address" else re.sub(r"\D", "", match[0])
+                found.append((kind, value, match.start(), match.end()))
+                continue
+            words = _titled_name(text, at, stop)
+            for place, (start, end) in enumerate(words):
+                kind = "family" if place == len(words) - 1 else "female" if match["female"] else "male"
+                found.append((kind, text[start:end].lower(), start, end))
+                at = end
     return found
 
 
