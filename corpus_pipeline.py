@@ -7,6 +7,7 @@ the shared work folder before the next one reads it, so a lost executor repeats
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.llm.decontamination import without_benchmark_passages
 from paylake.llm.jobs import surrogate_key
@@ -24,9 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    dropped = near_duplicate_components(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of texts that share 80 % of their runs of five words: the one with the least doc_id.
+
+    Rows are told apart by a number of their own, since a doc_id can repeat or be missing.
+    """
+    rows = work_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_components(rows.select(F.col("row_number").alias("doc_id"), "text"), percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
+    ranked = rows.select("row_number", F.struct(F.col("doc_id").isNull(), "doc_id", "row_number").alias("rank")).join(groups, "row_number")
+    kept = ranked.groupBy("component_id").agg(F.min("rank").getField("row_number").alias("row_number"))
+    return rows.join(kept.select("row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
