@@ -111,7 +111,7 @@ def _confirm(percent: int):
     return keep
 
 
-def near_duplicate_components(documents: DataFrame, percent: int = 85, miss: float = 0.001) -> DataFrame:
+def near_duplicate_components(documents: DataFrame, percent: int = 85, miss: float = 1e-6) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     ``documents`` needs doc_id (a number) and text; other columns are ignored. Two documents are linked when
