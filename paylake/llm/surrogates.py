@@ -27,7 +27,7 @@ _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 #: Possessive quantifiers keep the search linear in long runs without white space.
 _ENTITY = re.compile(
     rf"(?P<email>{_EMAIL})"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?P<gap3>[ .-])\d{3}(?P=gap3)\d{4})(?!\w))"
+    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\+\d{1,3}[ .-]?(?:\(0\) ?)?\d(?:[ .-]?\d{2}){4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?P<gap3>[ .-])\d{3}(?P=gap3)\d{4})(?!\w))"
     r"|(?P<id>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])(?:\d{15,16}|\d{4}(?P<gap4>[ -])\d{4}(?P=gap4)\d{4}(?P=gap4)\d{4}|\d{4}(?P<gap6>[ -])\d{6}(?P=gap6)\d{5})(?![\w-]))"
     r"|(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
@@ -40,7 +40,7 @@ _NAME_WORDS = 3
 
 #: No entity crosses a line, and only lines with one of these signs or titles can hold one.
 _LINE = re.compile(r"[^\n]++")
-_SIGN = re.compile(r"[0-9@]")
+_SIGN = re.compile(r"[\d@]")
 _TITLE = re.compile(f"{_FEMALE}|{_MALE}")
 
 #: Syllables that names are built from, by script: beginnings, then female, male and family endings.
@@ -70,15 +70,33 @@ def _titled_name(text: str, start: int, stop: int) -> list[tuple[int, int]]:
         word = _NAME.match(text, start, stop)
         if not word or not word[0][0].isupper() or word[0] in _TITLES or _AT_EMAIL.match(text, start, stop):
             break
-        words.append(word.span())
-        if text[word.end() : word.end() + 1] != " ":
+        possessive = word[0].endswith(("'s", "’s"))
+        words.append((word.start(), word.end() - 2 * possessive))
+        if possessive or text[word.end() : word.end() + 1] != " ":
             break
         start = word.end() + 1
     return words
 
 
+def _further_mentions(text: str, found: list[tuple[str, str, int, int]]) -> list[tuple[str, str, int, int]]:
+    """Entities for the capitalised words outside ``found`` that are a name in it. A family name goes before a given name."""
+    names = {value: kind for kind, value, _, _ in sorted(found, key=lambda one: one[0] == "family") if kind in _NAME_KINDS and len(value) > 1}
+    if not names:
+        return []
+    mentions, ends = [], [0, *(end for _, _, _, end in found)]
+    for begin, stop in zip(ends, [*(start for _, _, start, _ in found), len(text)]):
+        for match in _NAME.finditer(text, begin, stop):
+            word = match[0].removesuffix("'s").removesuffix("’s")
+            if word[0].isupper() and word.lower() in names:
+                mentions.append((names[word.lower()], word.lower(), match.start(), match.start() + len(word)))
+    return mentions
+
+
 def find_entities(text: str) -> list[tuple[str, str, int, int]]:
-    """(kind, value, start, end) of every entity, in text order; value is the same however the entity is written."""
+    """(kind, value, start, end) of every entity, in text order; value is the same however the entity is written.
+
+    A name counts after a title, and then wherever the text mentions it again.
+    """
     found = []
     for line in _LINE.finditer(text):
         at, stop = line.span()
@@ -96,7 +114,7 @@ def find_entities(text: str) -> list[tuple[str, str, int, int]]:
                 kind = "family" if place == len(words) - 1 else "female" if match["female"] else "male"
                 found.append((kind, text[start:end].lower(), start, end))
                 at = end
-    return found
+    return sorted(found + _further_mentions(text, found), key=lambda one: one[2])
 
 
 class _Draws:
