@@ -58,6 +58,15 @@ def random_stretch(text: str, least: float) -> tuple[int, int] | None:
     return found
 
 
+def _uncovered(start: int, end: int, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of start..end that no span of ``known`` (sorted) covers."""
+    for low, _, high in known:
+        if low < end and start < high:
+            yield start, low
+            start = high
+    yield start, end
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every finding, sorted; positions count characters."""
     found = []
@@ -65,12 +74,13 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), number, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
     known = sorted(found)
     for match in _CANDIDATE.finditer(text):
-        value = match[0]
-        if ALLOWED.fullmatch(value) or any(start < match.end() and match.start() < end for start, _, end in known):
-            continue
-        stretch = random_stretch(value, next(least for pattern, least in CLASSES if pattern.fullmatch(value)))
-        if stretch:
-            found.append((match.start() + stretch[0], len(KNOWN_FORMATS), match.start() + stretch[1]))
+        for start, end in _uncovered(match.start(), match.end(), known):
+            value = text[start:end]
+            if len(value) < WINDOW or ALLOWED.fullmatch(value):
+                continue
+            stretch = random_stretch(value, next(least for pattern, least in CLASSES if pattern.fullmatch(value)))
+            if stretch:
+                found.append((start + stretch[0], len(KNOWN_FORMATS), start + stretch[1]))
     return sorted(found)
 
 
