@@ -32,6 +32,7 @@ SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine ihr euch t
 #: Characters used in place of letters to disguise a word.
 _DISGUISE = str.maketrans("013457@$!", "oieastasi")
 _INNER = re.compile(r"[^\w]|_")
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7F]")
 FEATURES = ("log_words", "word_density", "word_hits", "stem_density", "stem_hits", "near_you", "capitals", "shouted", "exclamations", "questions", "disguised")
 
 
@@ -62,7 +63,7 @@ def text_features(text: str, words: frozenset[str], stems: frozenset[str]) -> li
         if word is not token and word and not token.strip(".,;:!?\"'()[]|").isalpha():
             disguised += 1
     n, letters = max(1, len(tokens)), max(1, len(text))
-    capitals = sum(map(str.isupper, text)) if letters < 2_000 else len(re.findall(r"[A-Z]", text))
+    capitals = len(re.findall(r"[A-Z]", text)) + sum(map(str.isupper, _BEYOND_ASCII.findall(text)))
     shouted = len(re.findall(r"\b[A-Z]{4,}\b", text))
     return [
         float(len(str(n))), hits / n, float(min(hits, 20)), stem_hits / n, float(min(stem_hits, 20)), near / n,
