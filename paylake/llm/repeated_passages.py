@@ -28,7 +28,8 @@ GRAM = 32
 GRAMS = MATCH - GRAM + 1
 #: Bits of a packed value that hold the position; texts are worked off in parts of at most that many bytes.
 _PLACE_BITS = 24
-#: Distinct pieces that are ordered together, at least; a group of one anchor is never divided.
+#: Distinct pieces that are ordered together, at least. An anchor with more pieces than that is crowded: its strings are compared
+#: one by one instead, which spreads them over many tasks.
 BLOCK_PIECES = 50_000
 
 
@@ -106,7 +107,10 @@ def covered_pieces(texts: list[bytes], left: np.ndarray, strings: np.ndarray, ra
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (meet, doc_id, piece, known): repeats inside a batch are known at once and need not meet others."""
+    """Rows (meet, doc_id, piece, known, n): repeats inside a batch are known at once and need not meet others.
+
+    The row that meets others has the anchor's number of pieces in the batch as n.
+    """
     hasher = SpanHasher()
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
@@ -118,26 +122,38 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leads[index] = True
             meet = np.where(leads, anchor, mix(anchor + place.astype(np.uint64) + ids[row + owner].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
             piece = (first - offsets[owner]) << 16 | (place - first) << 8 | strings
-            columns = [meet.view(np.int64), ids[row + owner], piece, counts[inverse] > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["meet", "doc_id", "piece", "known"])
+            columns = [meet.view(np.int64), ids[row + owner], piece, counts[inverse] > 1, np.where(leads, counts[inverse], 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["meet", "doc_id", "piece", "known", "n"])
 
 
-def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_rows(crowded: np.ndarray):
     """Pieces with their bytes. Of equal pieces in a batch the first is compared further; the others are covered (no bytes)."""
-    for batch in batches:
-        seen: dict[tuple[int, bytes], int] = {}
-        rows: list[tuple[int, int, int, int, bytes | None]] = []
-        order = np.argsort(batch.column("doc_id").to_numpy(), kind="stable")
-        for k in order.tolist():
-            doc, text = batch.column("doc_id")[k].as_py(), batch.column("text")[k].as_buffer().to_pybytes()
-            for piece in sorted(batch.column("pieces")[k].as_py()):
-                first, left, strings = piece >> 16, piece >> 8 & 255, piece & 255
-                own = text[first : first + strings + MATCH - 1]
-                repeated = seen.setdefault((left, own), doc << 40 | first) != doc << 40 | first
-                rows.append((doc, first, left, strings, None if repeated else own))
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [pa.int64()] * 4 + [pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "first", "left", "strings", "bytes"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in batches:
+            seen: dict[tuple[int, bytes], int] = {}
+            rows: list[tuple[int, int, int, int, bytes | None]] = []
+            order = np.argsort(batch.column("doc_id").to_numpy(), kind="stable")
+            for k in order.tolist():
+                doc, text = batch.column("doc_id")[k].as_py(), batch.column("text")[k].as_buffer().to_pybytes()
+                for piece in sorted(batch.column("pieces")[k].as_py()):
+                    first, left, strings = piece >> 16, piece >> 8 & 255, piece & 255
+                    own = text[first : first + strings + MATCH - 1]
+                    repeated = seen.setdefault((left, own), doc << 40 | first) != doc << 40 | first
+                    rows.append((doc, first, left, strings, None if repeated else own))
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            among = np.zeros(len(rows), dtype=bool)
+            own_bytes = [k for k, row in enumerate(rows) if row[4] is not None] if len(crowded) else []
+            if own_bytes:
+                grams = np.frombuffer(b"".join(rows[k][4][rows[k][2] : rows[k][2] + GRAM] for k in own_bytes), dtype=np.uint8)
+                starts = np.arange(0, len(grams), GRAM)
+                among[own_bytes] = np.isin(hasher.spans(hasher.prefix(grams), starts, starts + GRAM).view(np.int64), crowded)
+            arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(among)], ["doc_id", "first", "left", "strings", "bytes", "crowded"])
+
+    return cut
 
 
 def _covered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,22 +193,40 @@ def _covered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield solve(held)
 
 
-def repeated_ranges(documents: DataFrame) -> DataFrame:
+def _covered_strings(pieces: DataFrame) -> DataFrame:
+    """Covered byte ranges (doc_id, start, end) from ``pieces``, string by string."""
+    strings = pieces.select("doc_id", "first", "bytes", F.explode(F.sequence(F.lit(0), F.col("strings").cast("int") - 1)).alias("k"))
+    strings = strings.select(F.struct("doc_id", (F.col("first") + F.col("k")).alias("start")).alias("place"), F.expr(f"substring(bytes, k + 1, {MATCH})").alias("string"))
+    earliest = strings.groupBy("string").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(earliest, "string").where("place <> earliest").select("place.doc_id", "place.start", (F.col("place.start") + MATCH).alias("end"))
+
+
+def repeated_ranges(documents: DataFrame, block_pieces: int = BLOCK_PIECES) -> DataFrame:
     """(doc_id, ranges): per document with repeats, the byte ranges covered by strings that start earlier in the corpus.
 
-    Earlier means a smaller doc_id, or the same document and an earlier start.
+    Earlier means a smaller doc_id, or the same document and an earlier start. Anchors with more than ``block_pieces`` pieces
+    are crowded.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = texts.mapInArrow(_anchor_rows, "meet long, doc_id long, piece long, known boolean")
-    met = rows.withColumn("met", F.count("*").over(Window.partitionBy("meet")))
-    followed = work_table(met.where("known or met > 1").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces")), "pieces")
-    pieces = texts.withColumn("text", F.encode("text", "utf-8")).join(followed, "doc_id")
-    pieces = pieces.mapInArrow(_piece_rows, "doc_id long, first long, left long, strings long, bytes binary")
+    rows = texts.mapInArrow(_anchor_rows, "meet long, doc_id long, piece long, known boolean, n long")
+    same = Window.partitionBy("meet")
+    met = rows.withColumn("met", F.count("*").over(same)).withColumn("total", F.sum("n").over(same))
+    crowd = F.collect_set(F.when(F.col("total") > block_pieces, F.col("meet"))).alias("crowd")
+    followed = work_table(met.where("known or met > 1").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"), crowd), "pieces")
+    crowded = np.array([row[0] for row in followed.select(F.explode("crowd")).distinct().collect()], dtype=np.int64)
+    pieces = texts.withColumn("text", F.encode("text", "utf-8")).join(followed.drop("crowd"), "doc_id")
+    pieces = pieces.mapInArrow(_piece_rows(crowded), "doc_id long, first long, left long, strings long, bytes binary, crowded boolean")
+    if len(crowded):
+        pieces = work_table(pieces, "cut-pieces")
+        one_by_one = _covered_strings(pieces.where("crowded"))
+    pieces = pieces.where("not crowded").drop("crowded")
     # Pieces with one anchor meet; those that are covered already go anywhere.
     gram = F.xxhash64(F.expr(f"substring(bytes, int(left + 1), {GRAM})"))
     pieces = pieces.select(F.when(F.col("bytes").isNull(), F.xxhash64("doc_id", "first")).otherwise(gram).alias("anchor"), "*")
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor", "left", "bytes", "doc_id", "first")
     covered = ordered.mapInArrow(_covered_rows, "doc_id long, start long, end long")
+    if len(crowded):
+        covered = covered.unionByName(one_by_one)
     return covered.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
 
