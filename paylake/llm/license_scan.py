@@ -16,22 +16,70 @@ from pyspark.sql import functions as F
 
 from paylake.llm.bytetext import PLAIN_WORD, SpanHasher, find_words, lower_ascii, text_slices, window_hashes
 
-#: License -> notices that state it. Short public notices and the opening sentences of longer texts.
+_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, "
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS "
+    "BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+    "and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission. "
+)
+
+
+def _gnu(kind: str, version: str = "") -> tuple[str, ...]:
+    """Notices of a GNU license; without a version, the sentence that states none."""
+    terms = f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License"
+    if not version:
+        return (terms,)
+    published = f"{terms} as published by the Free Software Foundation;"
+    return (
+        f"Licensed under the GNU {kind}General Public License, version {version}",
+        f"This work is licensed under the GNU {kind}General Public License, version {version}",
+        f"{published} version {version} of the License",
+        f"{published} either version {version} of the License, or (at your option) any later version",
+    )
+
+
+#: License -> notices that state it: short public notices, opening sentences of longer texts, and the whole of short ones.
+#: Whole texts have no numbers before their conditions, since these are written in many ways.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
+        "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+        "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN "
+        "THE SOFTWARE.",
     ),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ),
-    "LGPL-3.0": ("licensed under the GNU Lesser General Public License, version 3",),
+    "GPL": _gnu(""),
+    "GPL-2.0": _gnu("", "2"),
+    "GPL-3.0": _gnu("", "3"),
+    "LGPL": _gnu("Lesser "),
+    "LGPL-2.0": _gnu("Library ", "2"),
+    "LGPL-2.1": _gnu("Lesser ", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "3"),
+    "AGPL": _gnu("Affero "),
+    "AGPL-3.0": _gnu("Affero ", "3"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", _BSD + _DISCLAIMER),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        _BSD + _BSD_NAMES + _DISCLAIMER,
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
@@ -40,6 +88,10 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC0-1.0": ("dedicated to the public domain under CC0 1.0",),
 }
 
+#: Words that tell licenses with like notices apart. A notice has those of its template and no others; numbers count where the template has any.
+_VARIANTS = "lesser affero sa nc nd sharealike noncommercial noderivatives noderivs".split()
+_VERSIONS = "1 2 3 4".split()
+
 #: Any shared run of GRAM + WINDOW - 1 words shares a fingerprint.
 GRAM, WINDOW = 3, 2
 #: Words that a match may be shifted against the template.
@@ -74,6 +126,12 @@ def banded_alignment(template: np.ndarray, words: np.ndarray, shift: int) -> tup
     return max(best, key=lambda one: one[0])
 
 
+def _word_hashes(text: str, hasher: SpanHasher) -> np.ndarray:
+    data = lower_ascii(np.frombuffer(text.encode(), dtype=np.uint8))
+    starts, ends, _ = find_words(data, np.array([0, len(data)]), PLAIN_WORD)
+    return hasher.spans(hasher.prefix(data), starts, ends)
+
+
 class TemplateIndex:
     """Inverted index from fingerprints to places in the templates."""
 
@@ -82,15 +140,15 @@ class TemplateIndex:
         hasher = SpanHasher()
         for name, notices in templates.items():
             for notice in notices:
-                data = lower_ascii(np.frombuffer(notice.encode(), dtype=np.uint8))
-                starts, ends, _ = find_words(data, np.array([0, len(data)]), PLAIN_WORD)
-                words = hasher.spans(hasher.prefix(data), starts, ends)
+                words = _word_hashes(notice, hasher)
                 grams = window_hashes(words, min(GRAM, len(words)))
                 # All grams of a template are indexed, so that a winnowed gram of a text meets it wherever it was picked.
                 for place, gram in enumerate(grams.tolist()):
                     self.places[gram].append((len(self.names), place))
                 self.names.append(name)
                 self.words.append(words)
+        variants, versions = ({int(_word_hashes(word, hasher)[0]) for word in words} for words in (_VARIANTS, _VERSIONS))
+        self.telling = [variants | versions if versions & set(words.tolist()) else variants for words in self.words]
         self.grams = np.array(sorted(self.places), dtype=np.uint64)
 
     def licenses(self, words: np.ndarray, places: np.ndarray, grams: np.ndarray) -> list[tuple[int, int, str, float]]:
@@ -101,18 +159,21 @@ class TemplateIndex:
                 shifts[template].append(at - place)
         found = []
         for template, own in shifts.items():
-            done = None
+            # A notice with enough coverage shares a fingerprint for every five words of its template; half of that is asked for.
+            if 10 * len(own) < len(self.words[template]) - 10:
+                continue
+            done, telling = None, self.telling[template]
             for shift in sorted(own):
                 if done is not None and shift - done <= BAND:
                     continue
                 done = shift
                 matched, first, end = banded_alignment(self.words[template], words, shift)
                 coverage = matched / len(self.words[template])
-                if coverage >= LEAST_COVERAGE:
+                if coverage >= LEAST_COVERAGE and telling & set(words[first:end].tolist()) == telling & set(self.words[template].tolist()):
                     found.append((first, end, self.names[template], coverage, matched))
-        # Where notices overlap, the one with the best coverage and then the most words counts.
+        # Where notices overlap, the one with the most words and then the best coverage counts.
         kept: list[tuple[int, int, str, float]] = []
-        for first, end, name, coverage, _ in sorted(found, key=lambda one: (-one[3], -one[4], one[0], one[2])):
+        for first, end, name, coverage, _ in sorted(found, key=lambda one: (-one[4], -one[3], one[0], one[2])):
             if all(end <= a or first >= b for a, b, _, _ in kept):
                 kept.append((first, end, name, coverage))
         return sorted(kept)
