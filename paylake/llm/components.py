@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.worktables import work_table
 
 
+def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows the first row of its component, for links between the rows ``a`` and ``b`` of one task."""
+    roots = np.arange(count)
+    while True:
+        known = roots.copy()
+        np.minimum.at(known, a, roots[b])
+        np.minimum.at(known, b, roots[a])
+        np.minimum.at(known, roots, known)
+        known = known[known]
+        if (known == roots).all():
+            return roots
+        roots = known
+
+
 def _stars(edges: DataFrame, small: bool) -> DataFrame:
     """One contraction: every node hands its neighbours the smallest id it knows."""
     if not small:

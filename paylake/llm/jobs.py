@@ -1,4 +1,4 @@
-"""Published jobs over a data folder with ``documents``, ``benchmark`` and ``labels``, each for all rows and whole texts."""
+"""Published jobs over a data folder with ``documents``, ``benchmark``, ``labels`` and ``embeddings``, each for all rows and whole texts."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.decontamination import contamination_report
+from paylake.llm.embedding_duplicates import similar_vectors
 from paylake.llm.language import detect_languages, language_samples
 from paylake.llm.license_scan import license_report
 from paylake.llm.mixing import mix_sources
 from paylake.llm.near_duplicates import near_duplicate_components
 from paylake.llm.quality_rules import CURRENT_POLICY, passes, quality_ledger
+from paylake.llm.ranked_search import best_documents
 from paylake.llm.repeated_passages import without_repeats
 from paylake.llm.secret_scan import secret_report
 from paylake.llm.surrogates import with_surrogates
 from paylake.llm.toxicity import toxicity_scores
+from paylake.llm.whitening import whitened_vectors
 from paylake.sources.tables import read_table
 
 
@@ -83,3 +86,18 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document the training mixture takes."""
     mixed = mix_sources(read_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding, its number of links, and whether it is the one to keep."""
+    return similar_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the leading components of all embeddings, each component scaled to variance 1."""
+    return whitened_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
