@@ -1,7 +1,9 @@
 """Reading raw payroll CSV files: header names, quoting and missing values, against the same rows built in memory."""
 
 import csv
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylake.plans import cleaning
@@ -62,4 +64,33 @@ def test_quoted_line_breaks_stay_in_their_record(spark, tmp_path):
     row = [*ROWS[0][:2], "DEPT OF\nPARKS", *ROWS[0][3:]]
     with open(tmp_path / "part.csv", "w", newline="") as fh:
         csv.writer(fh).writerows([HEADERS, row, ROWS[1]])
-    assert [r["agency_name"] for r in read_raw_csv(spark, str(tmp_path / "part.csv")).collect()] == ["DEPT OF\nPARKS", ROWS[1][2]]
+    # Rows of a table have no order.
+    assert {r["agency_name"] for r in read_raw_csv(spark, str(tmp_path / "part.csv")).collect()} == {"DEPT OF\nPARKS", ROWS[1][2]}
+
+
+def test_one_large_file_is_read_in_splits(spark, tmp_path):
+    """Made-up rows with line breaks, quotes and commas inside texts, cut at every possible kind of place."""
+    draw = random.Random(6)
+    pieces = ["a", '"', "\n", "\r\n", ",", " ", "é", "\\", '","', "\n2024,"]
+    rows = [["2024", str(k), "".join(draw.choices(pieces, k=draw.randrange(12))), *["x"] * 14] for k in range(3000)]
+    for name, part in (("broken.csv", rows), ("plain.csv", [["2025", str(k), "b", *["y"] * 14] for k in range(3000, 3500)])):
+        with open(tmp_path / name, "w", newline="") as fh:
+            csv.writer(fh).writerows([HEADERS, *part])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    try:
+        for keep_empty in (False, True):
+            found = read_raw_csv(spark, str(tmp_path), keep_empty)
+            got = {int(r["payroll_number"]): r["agency_name"] for r in found.collect()}
+            assert len(got) == 3500 and found.count() == 3500
+            assert all(got[k] == (row[2] or ("" if keep_empty else None)) for k, row in enumerate(rows))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("text, reason", [('"a', "inside a quoted text"), (None, "different headers")])
+def test_malformed_files_stop_the_job(spark, tmp_path, text, reason):
+    (tmp_path / "a.csv").write_text("Fiscal Year,Mid Init\n2024,b\n" + (f"2024,{text}\n" if text else ""))
+    (tmp_path / "b.csv").write_text("Fiscal Year,Mid Init\n" if text else "Mid Init,Fiscal Year\nb,2024\n")
+    with pytest.raises(ValueError, match=reason):
+        read_raw_csv(spark, str(tmp_path))
