@@ -108,8 +108,11 @@ def dash_top_titles(base: DataFrame, limit: int = 10) -> DataFrame:
         "year_choice", "borough_choice", "title_description", "avg_overtime_paid", "record_count")
 
 
-def _choice_rows(base: DataFrame) -> DataFrame:
-    """Each base row under the four choices it belongs to (an Expand of 4, like a cube)."""
+def _choice_counts(base: DataFrame, *columns: str) -> DataFrame:
+    """Records (record_count) per value of the columns, under each of the four choices they belong to.
+
+    Equal records are counted first, so that a repeated value, such as no overtime, goes out four times once."""
+    base = base.groupBy("fiscal_year", "work_location_borough", *columns).agg(F.count("*").alias("record_count"))
     year = F.col("fiscal_year").cast("string")
     borough = F.col("work_location_borough")
     pairs = F.array(
@@ -117,14 +120,14 @@ def _choice_rows(base: DataFrame) -> DataFrame:
         F.struct(year.alias("y"), F.lit(ALL_BOROUGHS).alias("b")),
         F.struct(F.lit(ALL_YEARS).alias("y"), borough.alias("b")),
         F.struct(F.lit(ALL_YEARS).alias("y"), F.lit(ALL_BOROUGHS).alias("b")))
-    return base.select(F.explode(pairs).alias("c"), "total_overtime_paid", "overtime_hours", "agency_name") \
-        .select(F.col("c.y").alias("year_choice"), F.col("c.b").alias("borough_choice"), "total_overtime_paid",
-                "overtime_hours", "agency_name").where(F.col("year_choice").isNotNull())
+    return base.select(F.explode(pairs).alias("c"), *columns, "record_count").select(
+        F.col("c.y").alias("year_choice"), F.col("c.b").alias("borough_choice"), *columns, "record_count").where(
+        F.col("year_choice").isNotNull())
 
 
 def dash_overtime_histogram(base: DataFrame, bins: int = 30) -> DataFrame:
     """Per choice: equal-width bins over [min, max] of overtime pay, last bin closed; non-empty bins."""
-    rows = _choice_rows(base)
+    rows = _choice_counts(base, "total_overtime_paid")
     bounds = rows.groupBy("year_choice", "borough_choice").agg(
         F.min("total_overtime_paid").alias("lo"), F.max("total_overtime_paid").alias("hi"))
     # One bounds row per choice (a few hundred at most), so it is broadcast to the rows.
@@ -133,7 +136,7 @@ def dash_overtime_histogram(base: DataFrame, bins: int = 30) -> DataFrame:
     raw_bin = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.floor((F.col("total_overtime_paid") - F.col("lo")) / width))
     binned = joined.withColumn("bin", F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)).cast("int"))
-    counts = binned.groupBy("year_choice", "borough_choice", "bin", "lo", "hi").agg(F.count("*").alias("record_count"))
+    counts = binned.groupBy("year_choice", "borough_choice", "bin", "lo", "hi").agg(F.sum("record_count").alias("record_count"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     start = F.col("lo") + F.col("bin") * width
     return counts.select("year_choice", "borough_choice", "bin", start.alias("bin_start"),
@@ -162,8 +165,8 @@ def dash_hours_pay_bins(base: DataFrame, bins: int = 30) -> DataFrame:
     of an hour), so that none lands in the wrong bin by rounding."""
     choice = ["year_choice", "borough_choice"]
     cents = lambda column: F.round(F.col(column) * 100).cast("bigint")
-    rows = _choice_rows(base).select(*choice, "agency_name", cents("overtime_hours").alias("hours"),
-                                     cents("total_overtime_paid").alias("pay"))
+    rows = _choice_counts(base, "agency_name", "overtime_hours", "total_overtime_paid").select(
+        *choice, "agency_name", cents("overtime_hours").alias("hours"), cents("total_overtime_paid").alias("pay"), "record_count")
     bounds = rows.groupBy(*choice).agg(*[f(a).alias(f"{a}_{n}") for a in ("hours", "pay") for f, n in ((F.min, "lo"), (F.max, "hi"))])
 
     def cell(axis):
@@ -173,9 +176,9 @@ def dash_hours_pay_bins(base: DataFrame, bins: int = 30) -> DataFrame:
         return number.alias(f"{axis}_bin"), ((lo + number * (hi - lo) / bins) / 100).cast("double").alias(f"{axis}_start")
 
     # One bounds row per choice (a few hundred at most), so it is broadcast to the rows.
-    cells = rows.join(F.broadcast(bounds), choice).select(*choice, "agency_name", *cell("hours"), *cell("pay"))
+    cells = rows.join(F.broadcast(bounds), choice).select(*choice, "agency_name", *cell("hours"), *cell("pay"), "record_count")
     return cells.groupBy(*choice, "agency_name", "hours_bin", "pay_bin", "hours_start", "pay_start").agg(
-        F.count("*").alias("record_count"))
+        F.sum("record_count").alias("record_count"))
 
 
 DASHBOARD_VIEWS = {

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.plans.cleaning import clean_payroll_extract, clean_rows, clean_year_filter, run_clean_job
-from paylake.schemas import CLEANED_COLUMNS, FISCAL_YEAR_RANGE, STUDY_YEARS
+from paylake.plans.records import clean_text_second_pass
+from paylake.schemas import CLEANED_COLUMNS, FISCAL_YEAR_RANGE, IDENTITY_COLUMNS, STUDY_YEARS
 from paylake.sources.sinks import latest_snapshot, read_snapshot, write_snapshot
 
 
@@ -35,6 +36,25 @@ def yearly_pay(cleaned: DataFrame) -> DataFrame:
                         change("total_overtime_paid").alias("overtime_change"))
 
 
+def agency_staff_turnover(extract: DataFrame) -> DataFrame:
+    """Per agency and fiscal year: employees, how many of them joined since the year before and left before the next,
+    and overtime pay.
+
+    An employee joins where the agency has no record of them in the year before; whoever comes back after a gap joins
+    again. Both counts are null next to a year without any records of the agency."""
+    records = clean_text_second_pass(clean_payroll_extract(extract, range(FISCAL_YEAR_RANGE[0], FISCAL_YEAR_RANGE[1] + 1)))
+    employed = records.groupBy("agency_name", *IDENTITY_COLUMNS, "fiscal_year").agg(F.sum("total_overtime_paid").alias("paid"))
+    in_year = lambda keys, step: F.count("*").over(Window.partitionBy("agency_name", *keys).orderBy("fiscal_year").rangeBetween(step, step))
+    employed = employed.withColumns({"before": in_year(IDENTITY_COLUMNS, -1), "after": in_year(IDENTITY_COLUMNS, 1)})
+    years = employed.groupBy("agency_name", "fiscal_year").agg(
+        F.count("*").alias("employee_count"), F.count_if(F.col("before") == 0).alias("joined"), F.count_if(F.col("after") == 0).alias("left"),
+        F.sum("paid").cast("decimal(24,2)").alias("total_overtime_paid"))
+    return years.select(
+        "agency_name", "fiscal_year", "employee_count", F.when(in_year([], -1) > 0, F.col("joined")).alias("joined_count"),
+        F.when(in_year([], 1) > 0, F.col("left")).alias("left_count"), "total_overtime_paid",
+        (F.col("total_overtime_paid").cast("double") / F.col("employee_count")).alias("overtime_per_employee"))
+
+
 def reconcile_landing_batches(extract: DataFrame) -> DataFrame:
     """Per landing batch: rows delivered, rows of the study years, and how many of those no earlier batch had delivered.
 

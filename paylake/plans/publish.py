@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.functions.text import WHITESPACE
 from paylake.plans.checks import CheckFailed, assert_no_violations, star_violations
 from paylake.plans.star import KEY_TYPES, Star, table_row_counts
 from paylake.plans.upserts import merge_names, upsert_known_employees
-from paylake.schemas import DIMENSIONS, EMPLOYEE_COLUMNS, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, IDENTITY_COLUMNS, LOAD_ORDER
+from paylake.schemas import DIMENSIONS, EMPLOYEE_COLUMNS, FACT_COLUMNS, FACT_TABLE, FISCAL_YEAR_RANGE, FOREIGN_KEYS, IDENTITY_COLUMNS, LOAD_ORDER
 from paylake.schemas import STAR_COLUMN_COUNTS
 from paylake.sources.sinks import commit_folder, committed_batches, latest_snapshot, new_batch_path, new_snapshot_path
 
@@ -145,3 +146,58 @@ def load_star_tables(star: Star, root: str) -> DataFrame:
     commit_folder(spark, folder)
     rows = [(name, new[name].count(), both[name].count(), STAR_COLUMN_COUNTS[name]) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_appended bigint, rows_published bigint, column_count int")
+
+
+def append_records(records: DataFrame, root: str) -> DataFrame:
+    """Load records into the published tables at ``root``: names and employees there keep their ids, new ones are added."""
+    published = read_loaded_star(records.sparkSession, root)
+    return load_star_tables(Star(records) if published is None else continued_star(records, published), root)
+
+
+def load_star_by_year(records: DataFrame, root: str) -> DataFrame:
+    """Load one fiscal year after another into the published tables at ``root``; returns what each load did to each table.
+
+    A year out of the allowed range is refused and adds nothing. A year that is published already is not loaded again, so a
+    stopped run is simply started anew. Columns: fiscal_year, table_name, is_refused, added_rows, total_rows."""
+    spark = records.sparkSession
+    published = read_loaded_star(spark, root)
+    loaded = set() if published is None else {row[0] for row in published.fiscal_years.select("fiscal_year").collect()}
+    totals = dict.fromkeys(LOAD_ORDER, 0) if published is None else {name: rows.count() for name, rows in published.tables().items()}
+    report = []
+    for year in sorted(row[0] for row in records.select("fiscal_year").distinct().collect()):
+        refused, added = not FISCAL_YEAR_RANGE[0] <= year <= FISCAL_YEAR_RANGE[1], dict.fromkeys(LOAD_ORDER, 0)
+        if not refused and year not in loaded:
+            for row in append_records(records.where(F.col("fiscal_year") == year), root).collect():
+                added[row["table_name"]], totals[row["table_name"]] = row["rows_appended"], row["rows_published"]
+        report += [(year, name, refused, added[name], totals[name]) for name in LOAD_ORDER]
+    return spark.createDataFrame(report, "fiscal_year int, table_name string, is_refused boolean, added_rows bigint, total_rows bigint")
+
+
+#: Dimensions whose names are typed by hand, and what reports call them.
+_NAMED = {"agencies": "agency", "job_titles": "title", "work_locations": "location"}
+
+
+def repair_star_names(star: Star, root: str) -> DataFrame:
+    """Merge dimension rows whose names differ in inner white space only, and publish the repaired star under ``root``.
+
+    A merged row keeps the smallest of its ids, and facts of the others point to it. The repaired tables are written as a
+    new version and checked before readers see them, so a stop midway leaves the old star. Returns one row per repaired
+    name: dimension, merged_name, spellings and record_count."""
+    tables, spellings = star.tables(), {}
+    facts = tables[FACT_TABLE]
+    for table, key, name in DIMENSIONS:
+        if table not in _NAMED:
+            continue
+        rows = tables[table].withColumn("merged_name", F.regexp_replace(name, f"[{WHITESPACE}]+", " "))
+        merged = rows.groupBy("merged_name").agg(F.min(key).alias(key), F.array_sort(F.collect_set(name)).alias("spellings"))
+        moved = rows.join(merged.withColumnRenamed(key, "kept_id"), "merged_name").where(F.col(key) != F.col("kept_id")).select(key, "kept_id")
+        facts = facts.join(moved, key, "left").withColumn(key, F.coalesce("kept_id", key)).drop("kept_id")
+        spellings[table] = merged
+        tables[table] = merged.select(key, F.col("merged_name").alias(name))
+    tables[FACT_TABLE] = facts.select(*FACT_COLUMNS)
+    build_star_schema(Star.of(tables), root)
+    repaired = read_star(facts.sparkSession, root).payroll_records
+    return reduce(DataFrame.unionByName, [
+        spellings[table].join(repaired.groupBy(key).agg(F.count("*").alias("record_count")), key).select(
+            F.lit(_NAMED[table]).alias("dimension"), "merged_name", "spellings", "record_count")
+        for table, key, _ in DIMENSIONS if table in _NAMED])

@@ -10,8 +10,9 @@ readers see there; other jobs write to a fresh folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paylake.plans import analytics, charts, checks, cleaning, dashboard, deliveries, identities, nested_questions as nq
+from paylake.plans import analytics, charts, checks, cleaning, dashboard, deliveries, headcounts, identities, nested_questions as nq
 from paylake.plans import paired, profile, publish, star_questions as sq, upserts
 from paylake.plans.export import export_question_results as _export
 from paylake.plans.nested import build_nested, nested_for_counts as _nested_for_counts
@@ -257,7 +258,32 @@ def build_star_schema(spark, base_dir):
 
 
 def load_star_tables(spark, base_dir):
-    return publish.load_star_tables(star(spark, base_dir), new_run_folder(spark, "star-loads"))
+    """Each run appends the folder's records as one further load to those published before."""
+    return publish.append_records(records(spark, base_dir), published_root(spark, base_dir, "star-loads"))
+
+
+def load_star_by_year(spark, base_dir):
+    """Starts from an empty star, so the report covers every year of the folder."""
+    return publish.load_star_by_year(records(spark, base_dir), new_run_folder(spark, "star-by-year"))
+
+
+def repair_star_names(spark, base_dir):
+    root = new_run_folder(spark, "star-repair")
+    publish.build_star_schema(star(spark, base_dir), root)
+    return publish.repair_star_names(publish.read_star(spark, root), root)
+
+
+def headcount_totals(spark, base_dir):
+    """The latest fiscal year arrives as a delivery of its own, after the others."""
+    root, every = new_run_folder(spark, "headcounts"), records(spark, base_dir)
+    latest = every.agg(F.max("fiscal_year")).first()[0]
+    headcounts.add_headcounts(every.where(F.col("fiscal_year") != F.lit(latest)), root)
+    headcounts.add_headcounts(every.where(F.col("fiscal_year") == F.lit(latest)), root)
+    return headcounts.headcount_totals(headcounts.read_headcounts(spark, root))
+
+
+def agency_staff_turnover(spark, base_dir):
+    return deliveries.agency_staff_turnover(read_extract(spark, base_dir))
 
 
 def continue_star_load(spark, base_dir):
