@@ -9,7 +9,8 @@
 4. What is still apart is compared with the rest of its bucket, in blocks of bounded size. Members that are
    already in one component are not compared again: another link between them changes nothing.
 5. A comparison reads the signatures in batches and stops when the posterior chance of a link falls under
-   ``miss``. Survivors are confirmed on the full shingle sets.
+   ``miss``. Survivors are confirmed on the full shingle sets. A block does this in its own task and returns one link for each
+   two components that meet, so no step returns more rows than a group has.
 """
 
 from __future__ import annotations
@@ -66,28 +67,57 @@ def _likely(bounds: list[tuple[int, int]]):
     return keep
 
 
-def _compare_block(bounds: list[tuple[int, int]]):
-    """Compare the ``apart`` rows of a block with all rows of other components; yield likely pairs."""
+def _likely_partners(block: pa.Table, bounds: list[tuple[int, int]]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each ``apart`` row of a block the rows of other components that are likely to be linked with it."""
+    labels, side = block.column("label").to_numpy(), block.column("side").to_numpy()
+    signatures = _signature_rows(block.column("signature").combine_chunks())
+    keys = band_keys(signatures)
+    band = int(np.flatnonzero((keys == block.column("bucket")[0].as_py()).all(axis=0))[0])
+    members = np.flatnonzero(side == 0)
+    for one in np.flatnonzero(side == 1):
+        others = members[labels[members] != labels[one]]
+        # A pair that shares an earlier band meets there.
+        others = others[~(keys[others, :band] == keys[one, :band]).any(axis=1)]
+        yield one, others[likely_pairs(np.broadcast_to(signatures[one], (len(others), HASHES)), signatures[others], bounds)]
 
-    def compare(block: pa.Table) -> pa.Table:
-        ids, labels = block.column("id").to_numpy(), block.column("label").to_numpy()
-        side = block.column("side").to_numpy()
-        signatures = _signature_rows(block.column("signature").combine_chunks())
-        keys = band_keys(signatures)
-        band = int(np.flatnonzero((keys == block.column("bucket")[0].as_py()).all(axis=0))[0])
-        seekers, members = np.flatnonzero(side == 1), np.flatnonzero(side == 0)
-        found_a, found_b = [], []
-        for one in seekers:
-            others = members[labels[members] != labels[one]]
-            # A pair that shares an earlier band meets there.
-            others = others[~(keys[others, :band] == keys[one, :band]).any(axis=1)]
-            others = others[likely_pairs(np.broadcast_to(signatures[one], (len(others), HASHES)), signatures[others], bounds)]
-            found_a.append(np.maximum(ids[one], ids[others]))
-            found_b.append(np.minimum(ids[one], ids[others]))
-        empty = np.empty(0, np.int64)
-        return pa.table({"a": np.concatenate(found_a or [empty]), "b": np.concatenate(found_b or [empty])})
 
-    return compare
+def _with_partners(bounds: list[tuple[int, int]]):
+    """The rows of a block that have a likely partner in it."""
+
+    def keep(block: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(block), dtype=bool)
+        for one, others in _likely_partners(block, bounds):
+            wanted[others] = True
+            wanted[one] |= len(others) > 0
+        return block.filter(pa.array(wanted))
+
+    return keep
+
+
+def _link_block(bounds: list[tuple[int, int]], percent: int):
+    """Confirm likely pairs of a block on their shingle sets; yield one link for each two components that meet, at most."""
+
+    def link(block: pa.Table) -> pa.Table:
+        ids, labels = block.column("id").to_numpy(), block.column("label").to_pylist()
+        sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in block.column("shingles")]
+        parent = {label: label for label in labels}
+
+        def root(label: int) -> int:
+            while parent[label] != label:
+                parent[label] = label = parent[parent[label]]
+            return label
+
+        found = []
+        for one, others in _likely_partners(block, bounds):
+            for other in others.tolist():
+                here, there = root(labels[one]), root(labels[other])
+                if here != there and _alike(sets[one], sets[other], percent):
+                    parent[here] = there
+                    found.append((max(ids[one], ids[other]), min(ids[one], ids[other])))
+        links = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return link
 
 
 def _shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,15 +127,20 @@ def _shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets share enough."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def _confirm(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            sets = ([np.frombuffer(value.as_buffer(), np.uint64) for value in batch.column(name)] for name in ("set_a", "set_b"))
+            linked = [_alike(a, b, percent) for a, b in zip(*sets)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return keep
@@ -151,9 +186,12 @@ def near_duplicate_components(documents: DataFrame, percent: int = 85, miss: flo
 
     # Whatever is still apart from the largest component of its bucket, against the rest of the bucket.
     apart = _still_apart(members, labels)
-    blocks = apart.join(signatures, "id").groupBy("bucket", "seeker_block", "member_block")
-    more = blocks.applyInArrow(_compare_block(bounds), "a long, b long").distinct()
-    links = links.unionByName(_confirmed(more, sets, percent))
+    # Signatures tell which rows need their shingles; the shingles are then compared where the rows meet.
+    block = ["bucket", "seeker_block", "member_block"]
+    apart = apart.join(signatures, "id")
+    apart = work_table(apart.groupBy(*block).applyInArrow(_with_partners(bounds), apart.schema), "likely")
+    more = apart.join(sets, "id").groupBy(*block).applyInArrow(_link_block(bounds, percent), "a long, b long")
+    links = links.unionByName(work_table(more, "links"))
 
     found = connected_components(links).withColumnRenamed("component", "component_id")
     classes = classes.select("set_key", "id").join(found, "id", "left")
