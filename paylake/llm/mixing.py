@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylake.llm.worktables import work_table
+from paylake.llm.worktables import unused_name, work_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
-_BUCKETS = 4096
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS) -> dict[str | None, float]:
@@ -50,7 +49,9 @@ def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], most:
     """
     taken = dict.fromkeys(patterns, 0)
     flow = {(pattern, name): 0 for pattern in patterns for name in pattern}
-    members = {name: [pattern for pattern in patterns if name in pattern] for name in quotas}
+    members: dict[str | None, list[tuple]] = {name: [] for name in quotas}
+    for pattern, name in flow:
+        members[name].append(pattern)
     open_quota = dict(quotas)
     for use in range(1, most + 1):
         for start in sorted(patterns, key=str):
@@ -108,7 +109,9 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
     place = F.xxhash64(F.lit(seed), "doc_id")
     sized = work_table(documents.select(members.alias("pattern"), size.alias("words"), place.alias("place")), "sizes")
 
-    patterns = {tuple(json.loads(row["pattern"])): row["words"] for row in sized.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
+    # The plan keeps the text that Spark wrote: other writers may escape characters differently.
+    written = {tuple(json.loads(row["pattern"])): row for row in sized.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
+    patterns = {pattern: row["words"] for pattern, row in written.items()}
     sizes: dict[str | None, int] = {}
     for pattern, words in patterns.items():
         for name in pattern:
@@ -117,7 +120,7 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
     taken = route_words(patterns, {name: round(target) for name, target in targets.items()})
 
     plan = spark.createDataFrame(
-        [(json.dumps(p, ensure_ascii=False, separators=(",", ":")), sizes[p[0]], targets[p[0]], taken[p] // words if words else 0, taken[p] % words if words else 0) for p, words in patterns.items() if p],
+        [(written[p]["pattern"], sizes[p[0]], targets[p[0]], taken[p] // words if words else 0, taken[p] % words if words else 0) for p, words in patterns.items() if p],
         "pattern string, source_size long, target double, passes long, rest long",
     )
     # The place where the running total of a pattern reaches its rest: first the bucket of places, then within it.
@@ -134,9 +137,9 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
     plan = work_table(plan.join(cuts, "pattern", "left"), "mixture")
 
     kept = documents.drop("size", "source_size", "target", "taken")
-    plan = plan.select(F.struct("*").alias("mixture_plan"))
-    joined = kept.join(F.broadcast(plan), members == F.col("mixture_plan.pattern"), "left")
-    p = lambda name: F.col(f"mixture_plan.{name}")
+    own = unused_name(documents, "mixture_plan")
+    joined = kept.join(F.broadcast(plan.select(F.struct("*").alias(own))), members == F.col(f"{own}.pattern"), "left")
+    p = lambda name: F.col(f"{own}.{name}")
     extra = F.when(place < p("cut"), size).when(place == p("cut"), F.round(size * p("part")).cast("long")).otherwise(0)
     return joined.select(
         *[kept[name] for name in kept.columns],

@@ -21,3 +21,11 @@ def work_table(df: DataFrame, purpose: str) -> DataFrame:
         return materialize(df, purpose)
     finally:
         conf.set(_DROP_SHUFFLES, before)
+
+
+def unused_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, or with underscores behind it where the table has such a column already."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
