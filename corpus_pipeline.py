@@ -15,7 +15,7 @@ from paylake.llm.mixing import mix_sources
 from paylake.llm.near_duplicates import near_duplicate_components
 from paylake.llm.quality_rules import good_documents
 from paylake.llm.surrogates import with_surrogates
-from paylake.llm.worktables import work_table
+from paylake.llm.worktables import unused_name, work_table
 from paylake.sources.tables import read_table
 
 
@@ -29,12 +29,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
     Rows are told apart by a number of their own, since a doc_id can repeat or be missing.
     """
-    rows = work_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicate_components(rows.select(F.col("row_number").alias("doc_id"), "text"), percent=80)
-    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
-    ranked = rows.select("row_number", F.struct(F.col("doc_id").isNull(), "doc_id", "row_number").alias("rank")).join(groups, "row_number")
-    kept = ranked.groupBy("component_id").agg(F.min("rank").getField("row_number").alias("row_number"))
-    return rows.join(kept.select("row_number"), "row_number", "left_semi").select(docs.columns)
+    number = unused_name(docs, "row_number")
+    rows = work_table(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_components(rows.select(F.col(number).alias("doc_id"), "text"), percent=80)
+    groups = groups.select(F.col("doc_id").alias(number), "component_id")
+    ranked = rows.select(number, F.struct(F.col("doc_id").isNull(), "doc_id", number).alias("rank")).join(groups, number)
+    kept = ranked.groupBy("component_id").agg(F.min("rank").getField(number).alias(number))
+    return rows.join(kept.select(number), number, "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
