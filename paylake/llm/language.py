@@ -62,25 +62,31 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, str]) -> None:
         self.languages = sorted(samples)
-        common = Counter(c for text in samples.values() for c in text.lower()).most_common(_ALPHABET - 1)
-        self._symbols = np.zeros(0x110000, dtype=np.uint8)
+        # Each language has symbols of its own; 0 stands for a character that its sample lacks, which ends every phrase. A
+        # script of many characters shares the symbols among them, the commonest ones apart.
+        self._symbols = np.zeros((len(self.languages), 0x110000), dtype=np.uint8)
         self._letters = np.zeros(0x110000, dtype=bool)
         for code in range(0x110000):
             self._letters[code] = chr(code).isalpha()
-        for number, (character, _) in enumerate(common, 1):
-            for written in {character, character.upper()}:
-                if len(written) == 1:
-                    self._symbols[ord(written)] = number
-        tables = [suffix_automaton(self._symbols[[ord(c) for c in samples[name].lower()]].tolist()) for name in self.languages]
+        tables = []
+        for name, own in zip(self.languages, self._symbols):
+            text = samples[name].lower()
+            for rank, (character, _) in enumerate(Counter(text).most_common()):
+                for written in {character, character.upper()}:
+                    if len(written) == 1:
+                        own[ord(written)] = 1 + rank % (_ALPHABET - 1)
+            tables.append(suffix_automaton(own[[ord(c) for c in text]].tolist()))
+        # A longer sample gives longer matches of any text; phrases times the logarithm of its length compare fairly.
+        self._weights = np.log2([len(samples[name]) + 2 for name in self.languages])
         self._roots = np.cumsum([0, *map(len, tables)])[:-1].astype(np.int32)
         self._moves = np.concatenate([np.where(table >= 0, table + root, -1) for table, root in zip(tables, self._roots)]).ravel().astype(np.int32)
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases (text x language) and whether each text has a letter, for UTF-8 ``data``."""
+        """Normalised phrases (text x language) and whether each text has a letter, for UTF-8 ``data``."""
         codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), dtype=np.uint32)
         bounds = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
         lettered = np.concatenate([[0], np.cumsum(self._letters[codes])])
-        symbols = self._symbols[codes]
+        symbols = self._symbols[:, codes]
         # Texts are cut into segments that are parsed side by side; each cut adds one phrase at most, for all languages alike.
         pieces = -(-np.diff(bounds) // _SEGMENT)
         owner = np.repeat(np.arange(len(pieces)), pieces)
@@ -93,27 +99,30 @@ class CrossParser:
         count = np.zeros(state.shape, dtype=np.int32)
         for step in range(int(size[0]) if len(size) else 0):
             active = int(np.searchsorted(-size, -step, side="left"))
-            symbol = symbols[start[:active] + step]
+            symbol = symbols[:, start[:active] + step]
             moved = self._moves[state[:, :active] * _ALPHABET + symbol]
             ended = moved < 0
             count[:, :active] += ended
             again = self._moves[roots * _ALPHABET + symbol]
             state[:, :active] = np.where(ended, np.where(again < 0, roots, again), moved)
         total = np.stack([np.bincount(owner, weights=row, minlength=len(pieces)) for row in count], axis=1)
-        return total, lettered[bounds[1:]] > lettered[bounds[:-1]]
+        return total * self._weights, lettered[bounds[1:]] > lettered[bounds[:-1]]
 
 
 def language_samples(labelled: DataFrame) -> dict[str, str]:
     """A bounded sample of text per language from ``labelled`` (doc_id, text, lang).
 
-    Documents are drawn by a hash of their id at a rate that gives about SAMPLE_DOCUMENTS per language.
+    Documents are drawn by a hash of their id at a rate that gives about SAMPLE_DOCUMENTS per language. A long text gives a
+    stretch that begins anywhere in it.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     counts = labelled.groupBy("lang").count()
     drawn = labelled.join(F.broadcast(counts), "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < SAMPLE_DOCUMENTS * 1_000_000
     )
-    rows = drawn.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS // 20).alias("text")).collect()
+    stretch = SAMPLE_CHARS // 20
+    begin = 1 + F.pmod(F.xxhash64(F.lit("begin"), "doc_id"), F.greatest(F.length("text") - stretch, F.lit(0)) + 1).cast("int")
+    rows = drawn.select("lang", "doc_id", F.col("text").substr(begin, F.lit(stretch)).alias("text")).collect()
     texts: dict[str, dict[str, None]] = {}
     for row in sorted(rows, key=lambda row: (row["lang"], row["doc_id"])):
         texts.setdefault(row["lang"], {})[row["text"]] = None
