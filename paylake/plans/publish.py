@@ -34,18 +34,21 @@ def write_star(star: Star, folder: str) -> Star:
     return Star.of(written)
 
 
-def build_star_schema(star: Star, root: str) -> DataFrame:
-    """Write the star, check what was written, then publish it as the newest version under ``root``.
-
-    Violations of keys, references and missing values stop the job before the version is published. Fiscal years out of
-    range are kept, as every record counts; ``read_check_report`` lists them with the other checks."""
-    folder = new_snapshot_path(root)
+def write_checked_star(star: Star, folder: str) -> Star:
+    """Write the star and the report of its checks below ``folder``; violations of keys, references and missing values stop
+    the job. Fiscal years out of range are kept, as every record counts; the report lists them with the other checks."""
     written = write_star(star, folder)
-    spark = written.payroll_records.sparkSession
     star_violations(written).coalesce(1).write.parquet(f"{folder}/checks")
-    report = spark.read.parquet(f"{folder}/checks")
+    report = written.payroll_records.sparkSession.read.parquet(f"{folder}/checks")
     assert_no_violations(report.where(F.col("check") != "fiscal_year_range"), "count", "star checks")
-    commit_folder(spark, folder)
+    return written
+
+
+def build_star_schema(star: Star, root: str) -> DataFrame:
+    """Write the star, check what was written, then publish it as the newest version under ``root``."""
+    folder = new_snapshot_path(root)
+    written = write_checked_star(star, folder)
+    commit_folder(written.payroll_records.sparkSession, folder)
     return table_row_counts(written)
 
 

@@ -19,6 +19,7 @@ from paylake.plans.nested import build_nested, nested_for_counts as _nested_for_
 from paylake.plans.nested import nested_load_check as _nested_load_check, write_nested
 from paylake.plans.publish import write_star
 from paylake.plans.records import clean_text_second_pass as _second_pass
+from paylake.plans.release import publish_payroll_release as _publish_release
 from paylake.plans.star import Star, table_row_counts as _table_row_counts
 from paylake.schemas import FACT_TABLE
 from paylake.session import new_run_folder, published_root
@@ -402,6 +403,10 @@ def backfill_fiscal_years(spark, base_dir):
     return deliveries.backfill_fiscal_years(read_extract(spark, base_dir), published_root(spark, base_dir, "cleaned"))
 
 
+def publish_payroll_release(spark, base_dir):
+    return _publish_release(read_extract(spark, base_dir), published_root(spark, base_dir, "release"))
+
+
 def reconcile_landing_batches(spark, base_dir):
     return deliveries.reconcile_landing_batches(read_extract(spark, base_dir))
 
