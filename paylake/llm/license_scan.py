@@ -1,7 +1,8 @@
 """License notices in texts: winnowed fingerprints pick candidates, banded alignment measures them.
 
-The fingerprints of all templates form an inverted index. Where a text shares fingerprints with a template, the words around
-them are aligned with the template inside a narrow band, which allows for changed, missing and added words.
+The winnowed fingerprints of all templates form an inverted index. Fingerprints that a text shares with a template are chained
+in order, and the words around a chain are aligned with the template inside a narrow band that follows it. A notice is so found
+whole when words in it are changed or left out, or when a long name stands where the template has a short one.
 """
 
 from __future__ import annotations
@@ -33,10 +34,17 @@ _BSD_NAMES = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
     "without specific prior written permission. "
 )
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+    "copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD "
+    "TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+    "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR "
+    "OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
 
 
-def _gnu(kind: str, version: str = "") -> tuple[str, ...]:
-    """Notices of a GNU license; without a version, the sentence that states none."""
+def _gnu(kind: str, version: str = "", dated: str = "") -> tuple[str, ...]:
+    """Notices of a GNU license and its heading; without a version, the sentence that states none."""
     terms = f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License"
     if not version:
         return (terms,)
@@ -46,6 +54,7 @@ def _gnu(kind: str, version: str = "") -> tuple[str, ...]:
         f"This work is licensed under the GNU {kind}General Public License, version {version}",
         f"{published} version {version} of the License",
         f"{published} either version {version} of the License, or (at your option) any later version",
+        f"GNU {kind}General Public License Version {version}, {dated}",
     )
 
 
@@ -65,16 +74,17 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN "
         "THE SOFTWARE.",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
+    "ISC": ("Licensed under the ISC License", _ISC),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
     "GPL": _gnu(""),
-    "GPL-2.0": _gnu("", "2"),
-    "GPL-3.0": _gnu("", "3"),
+    "GPL-2.0": _gnu("", "2", "June 1991"),
+    "GPL-3.0": _gnu("", "3", "29 June 2007"),
     "LGPL": _gnu("Lesser "),
-    "LGPL-2.0": _gnu("Library ", "2"),
-    "LGPL-2.1": _gnu("Lesser ", "2.1"),
-    "LGPL-3.0": _gnu("Lesser ", "3"),
+    "LGPL-2.0": _gnu("Library ", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser ", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser ", "3", "29 June 2007"),
     "AGPL": _gnu("Affero "),
-    "AGPL-3.0": _gnu("Affero ", "3"),
+    "AGPL-3.0": _gnu("Affero ", "3", "19 November 2007"),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", _BSD + _DISCLAIMER),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
@@ -94,8 +104,10 @@ _VERSIONS = "1 2 3 4".split()
 
 #: Any shared run of GRAM + WINDOW - 1 words shares a fingerprint.
 GRAM, WINDOW = 3, 2
-#: Words that a match may be shifted against the template.
+#: Words that a match may lie beside the fingerprints around it.
 BAND = 4
+#: Words that a text may add to a template, or leave out, at one place.
+GAP = 40
 LEAST_COVERAGE = 0.85
 
 
@@ -107,23 +119,51 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
 
 
-def banded_alignment(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """(matched template words, first word, end word) of the best common subsequence near the diagonal word = place + shift."""
-    width = 2 * BAND + 1
-    best: list[tuple[int, int, int]] = [(0, -1, -1)] * width
-    for place, wanted in enumerate(template):
-        row: list[tuple[int, int, int]] = []
-        for k in range(width):
-            at = place + shift + k - BAND
-            # From the left: a text word skipped; from above (one diagonal up): a template word skipped.
-            score = max(row[-1] if row else (0, -1, -1), best[k + 1] if k + 1 < width else (0, -1, -1), key=lambda one: one[0])
-            if 0 <= at < len(words) and words[at] == wanted:
-                before = best[k]
-                if before[0] + 1 > score[0]:
-                    score = (before[0] + 1, at if before[0] == 0 else before[1], at + 1)
-            row.append(score)
-        best = row
-    return max(best, key=lambda one: one[0])
+def chains(anchors: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Split (place in the text, place in the template) pairs into runs that rise in both, the longest first.
+
+    Neighbours of a run are at most GAP words apart in both, so each pair is compared with those shortly before it only."""
+    anchors = sorted(anchors)
+    lengths, before, first = [], [], 0
+    for k, (at, place) in enumerate(anchors):
+        while anchors[first][0] < at - GAP:
+            first += 1
+        # Among equally long runs the one with the least shift is continued.
+        best = max(
+            ((lengths[j], -abs(at - place - anchors[j][0] + anchors[j][1]), j) for j in range(first, k)
+             if anchors[j][0] < at and place - GAP <= anchors[j][1] < place), default=(0, 0, -1))
+        lengths.append(best[0] + 1)
+        before.append(best[2])
+    used = [False] * len(anchors)
+    for k in sorted(range(len(anchors)), key=lambda one: (-lengths[one], one)):
+        run = []
+        while k >= 0 and not used[k]:
+            used[k] = True
+            run.append(anchors[k])
+            k = before[k]
+        if run:
+            yield run[::-1]
+
+
+def banded_alignment(template: np.ndarray, words: np.ndarray, run: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """(matched template words, first word, end word) of the best common subsequence within BAND words of a run of anchors."""
+    at, place = np.array(run).T
+    nearest = np.searchsorted((place[1:] + place[:-1]) / 2, np.arange(len(template)))
+    nothing = (0, -1, -1)
+    # row[k]: the best match with the text's words up to low + k.
+    low, row = 0, [nothing]
+    upto = lambda word: nothing if word < low else row[min(word - low, len(row) - 1)]
+    for k, (wanted, shift) in enumerate(zip(template.tolist(), (at - place)[nearest].tolist())):
+        start, new = k + shift - BAND, []
+        for word in range(start, start + 2 * BAND + 1):
+            score = max(new[-1] if new else nothing, upto(word), key=lambda one: one[0])
+            if 0 <= word < len(words) and words[word] == wanted:
+                matched, first, _ = upto(word - 1)
+                if matched + 1 > score[0]:
+                    score = (matched + 1, first if matched else word, word + 1)
+            new.append(score)
+        low, row = start, new
+    return row[-1]
 
 
 def _word_hashes(text: str, hasher: SpanHasher) -> np.ndarray:
@@ -142,9 +182,8 @@ class TemplateIndex:
             for notice in notices:
                 words = _word_hashes(notice, hasher)
                 grams = window_hashes(words, min(GRAM, len(words)))
-                # All grams of a template are indexed, so that a winnowed gram of a text meets it wherever it was picked.
-                for place, gram in enumerate(grams.tolist()):
-                    self.places[gram].append((len(self.names), place))
+                for place in winnow(grams).tolist():
+                    self.places[int(grams[place])].append((len(self.names), place))
                 self.names.append(name)
                 self.words.append(words)
         variants, versions = ({int(_word_hashes(word, hasher)[0]) for word in words} for words in (_VARIANTS, _VERSIONS))
@@ -153,23 +192,23 @@ class TemplateIndex:
 
     def licenses(self, words: np.ndarray, places: np.ndarray, grams: np.ndarray) -> list[tuple[int, int, str, float]]:
         """(first word, end word, license, coverage) of every notice, given the text's grams that are in the index."""
-        shifts: dict[int, list[int]] = defaultdict(list)
+        anchors: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for at, gram in zip(places.tolist(), grams.tolist()):
             for template, place in self.places[gram]:
-                shifts[template].append(at - place)
+                anchors[template].append((at, place))
         found = []
-        for template, own in shifts.items():
+        for template, own in anchors.items():
+            wanted, telling = self.words[template], self.telling[template]
             # A notice with enough coverage shares a fingerprint for every five words of its template; half of that is asked for.
-            if 10 * len(own) < len(self.words[template]) - 10:
+            least = (len(wanted) - 10) / 10
+            if len(own) < least:
                 continue
-            done, telling = None, self.telling[template]
-            for shift in sorted(own):
-                if done is not None and shift - done <= BAND:
-                    continue
-                done = shift
-                matched, first, end = banded_alignment(self.words[template], words, shift)
-                coverage = matched / len(self.words[template])
-                if coverage >= LEAST_COVERAGE and telling & set(words[first:end].tolist()) == telling & set(self.words[template].tolist()):
+            for run in chains(own):
+                if len(run) < least:
+                    break
+                matched, first, end = banded_alignment(wanted, words, run)
+                coverage = matched / len(wanted)
+                if coverage >= LEAST_COVERAGE and telling & set(words[first:end].tolist()) == telling & set(wanted.tolist()):
                     found.append((first, end, self.names[template], coverage, matched))
         # Where notices overlap, the one with the most words and then the best coverage counts.
         kept: list[tuple[int, int, str, float]] = []

@@ -32,10 +32,14 @@ CLASSES = (
     (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.8),
 )
 _CANDIDATE = re.compile(rf"[0-9A-Za-z+/_=-]{{{WINDOW},}}+")
-#: Long strings that are known to be harmless: words without digits, UUIDs, paths and dated names, and placeholders.
+#: Long strings that are known to be harmless: words without digits, UUIDs, paths and dated names.
 ALLOWED = re.compile(
-    r"[A-Za-z+/_=-]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[A-Za-z]{2,}[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}|.*(?:EXAMPLE|example|xxxxxx|XXXXXX).*"
+    r"[A-Za-z+/_=-]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}"
 )
+#: Marks of strings that stand in for a secret.
+PLACEHOLDER = re.compile(r"EXAMPLE|example|xxxxxx|XXXXXX")
+#: Words of a path before a string; they are no part of it.
+_PATH = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{3,})[/_=-]+)*")
 
 _TERM = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
@@ -78,6 +82,10 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
             value = text[start:end]
             if len(value) < WINDOW or ALLOWED.fullmatch(value):
                 continue
+            start += _PATH.match(value).end()
+            value = text[start:end]
+            if len(value) < WINDOW or PLACEHOLDER.search(value):
+                continue
             stretch = random_stretch(value, next(least for pattern, least in CLASSES if pattern.fullmatch(value)))
             if stretch:
                 found.append((start + stretch[0], len(KNOWN_FORMATS), start + stretch[1]))
