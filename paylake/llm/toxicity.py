@@ -102,17 +102,18 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *keep: Column) -> D
     """doc_id, the ``keep`` columns, score (0 to 1) and predicted (1 from 0.5 on) for every row of ``documents``.
 
     ``labels`` (doc_id, toxic 0/1) names the texts to learn from; rows without a label are ignored, and of repeated ones the
-    highest counts. Half of them give the lexicon, the others the trees and their calibration. When there are no labels,
-    or only one kind, the score is the share of toxic ones (0 without any). Null texts are scored like empty ones.
+    highest counts. Half of them give the lexicon, a quarter the trees, and a quarter, which neither has seen, the
+    calibration. Where a quarter holds only one kind of labels, both quarters serve both. When there are no labels, or only
+    one kind, the score is the share of toxic ones (0 without any). Null texts are scored like empty ones.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     count = labels.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    labels = work_table(labels.where(draw * max(1, count) < SAMPLE_ROWS * 1_000_000).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))), "labels")
+    labels = work_table(labels.where(draw * max(1, count) < SAMPLE_ROWS * 1_000_000).withColumn("quarter", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))), "labels")
     picked = documents.select("doc_id", *keep, F.col("text").cast("string").alias("text"))
     # The sample is bounded by SAMPLE_ROWS small rows.
     texts = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    words, stems = abusive_words(texts.where("half = 0"))
+    words, stems = abusive_words(texts.where("quarter < 2"))
     names = picked.columns[:-1]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,15 +125,17 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *keep: Column) -> D
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in picked.schema.fields[:-1]] + [f"{name} double" for name in FEATURES])
     described = work_table(picked.mapInArrow(describe, schema), "features")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
-    train = vectors.join(F.broadcast(labels.where("half = 1")), "doc_id").select("features", F.col("toxic").cast("double").alias("label"))
+    train = vectors.join(F.broadcast(labels.where("quarter >= 2")), "doc_id").select("features", "quarter", F.col("toxic").cast("double").alias("label"))
     train = train.repartition(4).cache()
-    kinds = {row["label"]: row["count"] for row in train.groupBy("label").count().collect()}
+    parts = {(row["quarter"], row["label"]) for row in train.select("quarter", "label").distinct().collect()}
+    kinds = {label for _, label in parts}
     if len(kinds) < 2:
         score = F.lit(1.0 if 1.0 in kinds else 0.0)
         return described.select("doc_id", *names[1:], score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
-    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=1).fit(train)
+    fitted, unseen = (train.where(F.col("quarter") == quarter) if len(parts) == 4 else train for quarter in (2, 3))
+    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=1).fit(fitted)
     margin = lambda rows: trees.transform(rows).withColumn("margin", vector_to_array("probability")[1])
-    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(margin(train))
+    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(margin(unseen))
     train.unpersist()
     score = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
     scored = calibration.transform(margin(vectors))
