@@ -6,8 +6,10 @@
    one of the 32 bands with a probability above 1 - 1e-9.
 3. In each band bucket, every member is first compared with the bucket's most central member. That costs one
    comparison a row however large the bucket is, and joins most groups of near copies at once.
-4. What is still apart is compared with the rest of its bucket, in blocks of bounded size. Members that are
-   already in one component are not compared again: another link between them changes nothing.
+4. What is still apart is compared with the rest of its bucket. Buckets are cut into blocks of bounded size, and every
+   row first meets its own block only, which joins nearly all near copies of a huge group. Those that are left then meet
+   the other blocks. Members that are already in one component are not compared again: another link between them
+   changes nothing.
 5. A comparison reads the signatures in batches and stops when the posterior chance of a link falls under
    ``miss``. Survivors are confirmed on the full shingle sets. A block does this in its own task and returns one link for each
    two components that meet, so no step returns more rows than a group has.
@@ -184,14 +186,18 @@ def near_duplicate_components(documents: DataFrame, percent: int = 85, miss: flo
     links = _confirmed(likely, sets, percent)
     labels = connected_components(links)
 
-    # Whatever is still apart from the largest component of its bucket, against the rest of the bucket.
-    apart = _still_apart(members, labels)
-    # Signatures tell which rows need their shingles; the shingles are then compared where the rows meet.
-    block = ["bucket", "seeker_block", "member_block"]
-    apart = apart.join(signatures, "id")
-    apart = work_table(apart.groupBy(*block).applyInArrow(_with_partners(bounds), apart.schema), "likely")
-    more = apart.join(sets, "id").groupBy(*block).applyInArrow(_link_block(bounds, percent), "a long, b long")
-    links = links.unionByName(work_table(more, "links"))
+    def linked(apart: DataFrame) -> DataFrame:
+        # Signatures tell which rows need their shingles; the shingles are then compared where the rows meet.
+        block = ["bucket", "seeker_block", "member_block"]
+        rows = apart.join(signatures, "id")
+        rows = work_table(rows.groupBy(*block).applyInArrow(_with_partners(bounds), rows.schema), "likely")
+        return work_table(rows.join(sets, "id").groupBy(*block).applyInArrow(_link_block(bounds, percent), "a long, b long"), "links")
+
+    # Whatever is still apart from the largest component of its bucket, against its block, then against the other blocks.
+    links = links.unionByName(linked(_still_apart(members, labels, own_block=True)))
+    large = members.where(F.col("size") > BLOCK_ROWS)
+    if not large.isEmpty():
+        links = links.unionByName(linked(_still_apart(large, connected_components(links), own_block=False)))
 
     found = connected_components(links).withColumnRenamed("component", "component_id")
     classes = classes.select("set_key", "id").join(found, "id", "left")
@@ -213,11 +219,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return work_table(_with_both(pairs, sets, "shingles", "set").mapInArrow(_confirm(percent), "a long, b long"), "links")
 
 
-def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, labels: DataFrame, own_block: bool) -> DataFrame:
     """Comparison rows (bucket, seeker_block, member_block, side, id, label) of buckets that hold several components.
 
     Seekers (side 1) are the rows outside the bucket's largest component; members (side 0) are all its rows. Both are
-    cut into blocks, and each seeker block meets each member block once.
+    cut into blocks. With ``own_block`` a seeker meets the members of one block, and no row is sent out more than twice;
+    otherwise each seeker block meets each member block once.
     """
     labelled = members.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("label"))
     parts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
@@ -233,8 +240,12 @@ def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
         "apart",
     )
     block_of = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
     common = ["bucket", "id", "label"]
-    seekers = rows.where("label <> main").select(*common, F.lit(1).alias("side"), block_of(F.col("seekers")).alias("seeker_block"), every(F.col("members")).alias("member_block"))
-    members = rows.select(*common, F.lit(0).alias("side"), block_of(F.col("members")).alias("member_block"), every(F.col("seekers")).alias("seeker_block"))
-    return seekers.unionByName(members)
+    seekers, side = rows.where("label <> main"), lambda number: F.lit(number).alias("side")
+    member_block = block_of(F.col("members")).alias("member_block")
+    if own_block:
+        return seekers.select(*common, side(1), F.lit(0).alias("seeker_block"), member_block).unionByName(
+            rows.select(*common, side(0), F.lit(0).alias("seeker_block"), member_block))
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    return seekers.select(*common, side(1), block_of(F.col("seekers")).alias("seeker_block"), every(F.col("members")).alias("member_block")).unionByName(
+        rows.select(*common, side(0), every(F.col("seekers")).alias("seeker_block"), member_block))
