@@ -20,10 +20,6 @@ def round_to(c: Column, scale: int, dtype: str) -> Column:
     return F.round(c, scale).cast(dtype)
 
 
-def as_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def double_avg(c: str | Column) -> Column:
     """Average as a double from the exact sum (so it does not depend on partition order)."""
     c = F.col(c) if isinstance(c, str) else c

@@ -134,20 +134,35 @@ def overtime_anomaly_scores(records: DataFrame, prior_records: int = 5) -> DataF
                          "anomaly_score")
 
 
+#: Width of the ranges in which ``overtime_concentration`` first counts overtime pay.
+_PAY_RANGE = 100
+
+
 def overtime_concentration(records: DataFrame, share: int = 10) -> DataFrame:
     """Per agency: overtime pay of the 1/``share`` of its employees (rounded up) with the most of it.
 
-    Employees are first counted per agency and amount, so the many without overtime are one row."""
+    Employees are first counted per range of amounts. Ranges above the cut count whole, and only the amounts of the range
+    that holds it are sorted: at most one for each cent, however many employees an agency has."""
     people = records.groupBy("agency_name", *IDENTITY_COLUMNS).agg(F.sum("total_overtime_paid").alias("paid"))
-    amounts = people.groupBy("agency_name", "paid").agg(F.count("*").alias("n"))
-    agencies = amounts.groupBy("agency_name").agg(
-        F.sum("n").alias("employee_count"), F.sum(F.col("paid") * F.col("n")).cast("decimal(24,2)").alias("total_overtime_paid"))
-    agencies = agencies.withColumn("top_employee_count", F.ceil(F.col("employee_count") / share).cast("bigint"))
-    above = F.sum("n").over(Window.partitionBy("agency_name").orderBy(F.desc("paid")))
-    ranked = amounts.withColumn("before", above - F.col("n")).join(agencies.select(F.col("agency_name").alias("a"), "top_employee_count"), F.col("agency_name").eqNullSafe(F.col("a")))
-    taken = F.least(F.col("n"), F.col("top_employee_count") - F.col("before"))
-    top = ranked.where("before < top_employee_count").groupBy(F.col("agency_name").alias("a")).agg(
-        F.sum(F.col("paid") * taken).cast("decimal(24,2)").alias("top_overtime_paid"))
-    both = agencies.join(top, F.col("agency_name").eqNullSafe(F.col("a")))
+    amounts = people.groupBy("agency_name", F.floor(F.col("paid") / _PAY_RANGE).alias("pay_range"), "paid").agg(F.count("*").alias("n"))
+    ranges = amounts.groupBy("agency_name", "pay_range").agg(F.sum("n").alias("people"), F.sum(F.col("paid") * F.col("n")).alias("range_paid"))
+    agency = Window.partitionBy("agency_name")
+    ranges = ranges.withColumn("employee_count", F.sum("people").over(agency))
+    ranges = ranges.withColumn("top_employee_count", F.ceil(F.col("employee_count") / share).cast("bigint"))
+    # Employees of the top that the ranges above leave to be found.
+    above = F.sum("people").over(agency.orderBy(F.desc("pay_range"))) - F.col("people")
+    ranges = ranges.withColumn("wanted", F.col("top_employee_count") - above)
+
+    cut = ranges.where("wanted > 0 and wanted < people").select(F.col("agency_name").alias("a"), F.col("pay_range").alias("r"), "wanted")
+    inside = amounts.join(cut, F.col("agency_name").eqNullSafe(F.col("a")) & (F.col("pay_range") == F.col("r")))
+    before = F.sum("n").over(agency.orderBy(F.desc("paid"))) - F.col("n")
+    inside = inside.withColumn("taken", F.least(F.col("n"), F.col("wanted") - before)).where("taken > 0")
+    inside = inside.groupBy("a").agg(F.sum(F.col("paid") * F.col("taken")).alias("cut_paid"))
+
+    whole = F.sum(F.when(F.col("wanted") >= F.col("people"), F.col("range_paid")))
+    agencies = ranges.groupBy("agency_name", "employee_count", "top_employee_count").agg(
+        F.sum("range_paid").cast("decimal(24,2)").alias("total_overtime_paid"), whole.alias("whole_paid"))
+    both = agencies.join(inside, F.col("agency_name").eqNullSafe(F.col("a")), "left").withColumn(
+        "top_overtime_paid", (F.coalesce("whole_paid", F.lit(0)) + F.coalesce("cut_paid", F.lit(0))).cast("decimal(24,2)"))
     return both.select("agency_name", "employee_count", "total_overtime_paid", "top_employee_count", "top_overtime_paid",
                        F.when(F.col("total_overtime_paid") > 0, F.col("top_overtime_paid").cast("double") / F.col("total_overtime_paid").cast("double")).alias("top_share"))

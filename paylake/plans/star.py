@@ -165,6 +165,12 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in LOAD_ORDER}
 
+    def row_counts(self) -> dict[str, int]:
+        """The rows that each table has once it is built: distinct names, distinct identities, and one fact a record."""
+        stored = {name: self._tables[name].count() for name in self._stored}
+        employees = {} if "employees" in stored else {"employees": self.records.select(*IDENTITY_COLUMNS).distinct().count()}
+        return self._sizes | employees | {FACT_TABLE: self.records.count()} | stored
+
     # What questions use: the published fact, or the records that a fact would be built from.
 
     @property
@@ -201,10 +207,13 @@ def fact_payroll(records: DataFrame) -> DataFrame:
 
 
 def table_row_counts(star: Star) -> DataFrame:
-    """Row and column counts of the six star tables."""
-    tables = star.tables()
-    spark = next(iter(tables.values())).sparkSession
-    rows = [(name, df.count(), STAR_COLUMN_COUNTS[name]) for name, df in tables.items()]
+    """Row and column counts of the six star tables. A star that is still to be built is counted in its records."""
+    if star.records is None:
+        tables = star.tables()
+        spark, counts = tables[FACT_TABLE].sparkSession, {name: df.count() for name, df in tables.items()}
+    else:
+        spark, counts = star.records.sparkSession, star.row_counts()
+    rows = [(name, counts[name], STAR_COLUMN_COUNTS[name]) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 

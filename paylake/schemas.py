@@ -40,7 +40,6 @@ HOURS_COLUMNS = ["regular_hours", "overtime_hours"]
 
 MONEY_TYPE = "decimal(14,2)"
 HOURS_TYPE = "decimal(10,2)"
-SHARE_TYPE = "decimal(10,6)"
 
 # The cleaned payroll record, in order.
 CLEANED_COLUMNS = [
@@ -111,7 +110,3 @@ DASHBOARD_NUMERIC_COLUMNS = [
     "base_salary", "regular_hours", "regular_gross_paid", "overtime_hours", "total_overtime_paid",
     "total_other_pay", "total_compensation", "overtime_pay_share", "total_hours", "overtime_hours_share",
 ]
-
-# Standard hours in a salaried year, used to turn an annual base salary into an hourly rate.
-ANNUAL_HOURS = 2080
-OVERTIME_MULTIPLIER = 1.5

@@ -258,3 +258,20 @@ def test_nested_totals_and_run_report(spark, sf001):
     report = {(r["measure"], r["item"]): r["value"] for r in tasks.cleaning_run_report(spark, sf001).collect()}
     assert report["rows_after", ""] == sum(v for (m, _), v in report.items() if m == "year_rows")
     assert report["rows_before", ""] - report["rows_after", ""] == report["rows_removed", ""]
+
+
+def test_overtime_concentration_with_ties_and_one_range(spark):
+    # Made-up pay: equal amounts at the cut, a cut between two ranges, nothing but zeros, negative amounts.
+    pay = {"A": [50] * 15 + [120], "B": [*range(100, 120), 950, 960], "C": [0] * 5, None: [-20, -300, 40]}
+    rows = [(agency, f"p{k}", amount) for agency, amounts in pay.items() for k, amount in enumerate(amounts)]
+    records = spark.createDataFrame(rows, "agency_name string, first_name string, total_overtime_paid int").selectExpr(
+        "agency_name", "first_name", "'x' last_name", "'' middle_initial", "cast(null as date) agency_start_date",
+        "cast(total_overtime_paid as decimal(14,2)) total_overtime_paid")
+    found = {row["agency_name"]: (row["total_overtime_paid"], row["top_overtime_paid"]) for row in analytics.overtime_concentration(records).collect()}
+    assert found == {agency: (sum(amounts), sum(sorted(amounts, reverse=True)[:math.ceil(len(amounts) / 10)])) for agency, amounts in pay.items()}
+
+
+def test_row_counts_are_those_of_the_built_tables(spark, sf001):
+    star = tasks.star(spark, sf001)
+    counted = {row["table_name"]: row["row_count"] for row in tasks.table_row_counts(spark, sf001).collect()}
+    assert counted == {name: table.count() for name, table in star.tables().items()}
