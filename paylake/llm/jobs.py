@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,13 @@ from paylake.sources.tables import read_table
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The key of replacements, from the setting ``spark.paylake.surrogateKey``. Set a secret one before publishing texts."""
-    return spark.conf.get("spark.paylake.surrogateKey", "paylake")
+    """The key of replacements, from the setting ``spark.paylake.surrogateKey``.
+
+    Without one, a fixed key keeps reruns equal, and a warning says that anyone can recompute the replacements."""
+    key = spark.conf.get("spark.paylake.surrogateKey", None)
+    if key is None:
+        warnings.warn("spark.paylake.surrogateKey is not set: replacements follow a public key; set a secret one before publishing texts")
+    return key or "paylake"
 
 
 def fold(parts: int) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paylake.llm.worktables import unused_name, work_table
+from paylake.operators.joins import is_small
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -123,13 +124,15 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
         [(written[p]["pattern"], sizes[p[0]], targets[p[0]], taken[p] // words if words else 0, taken[p] % words if words else 0) for p, words in patterns.items() if p],
         "pattern string, source_size long, target double, passes long, rest long",
     )
+    # The plan has a row per pattern. With very many sources it is joined by a shuffle instead.
+    sent = F.broadcast if is_small(plan) else lambda df: df
     # The place where the running total of a pattern reaches its rest: first the bucket of places, then within it.
     bucket = F.shiftright("place", 52)
     before = F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     buckets = sized.groupBy("pattern", bucket.alias("bucket")).agg(F.sum("words").alias("words"))
     buckets = buckets.withColumn("before", F.coalesce(before, F.lit(0)))
-    border = buckets.join(F.broadcast(plan), "pattern").where("before <= rest and rest < before + words")
-    inside = sized.withColumn("bucket", bucket).join(F.broadcast(border.select("pattern", "bucket", "before", "rest")), ["pattern", "bucket"])
+    border = buckets.join(sent(plan), "pattern").where("before <= rest and rest < before + words")
+    inside = sized.withColumn("bucket", bucket).join(sent(border.select("pattern", "bucket", "before", "rest")), ["pattern", "bucket"])
     inside = inside.groupBy("pattern", "place", "before", "rest").agg(F.sum("words").alias("words"))
     running = F.sum("words").over(Window.partitionBy("pattern").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
     inside = inside.withColumn("before", F.col("before") + F.coalesce(running, F.lit(0))).where("before <= rest and rest < before + words")
@@ -138,7 +141,7 @@ def mix_sources(documents: DataFrame, sources: Column | None = None, seed: int =
 
     kept = documents.drop("size", "source_size", "target", "taken")
     own = unused_name(documents, "mixture_plan")
-    joined = kept.join(F.broadcast(plan.select(F.struct("*").alias(own))), members == F.col(f"{own}.pattern"), "left")
+    joined = kept.join(sent(plan.select(F.struct("*").alias(own))), members == F.col(f"{own}.pattern"), "left")
     p = lambda name: F.col(f"{own}.{name}")
     extra = F.when(place < p("cut"), size).when(place == p("cut"), F.round(size * p("part")).cast("long")).otherwise(0)
     return joined.select(

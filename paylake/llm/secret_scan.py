@@ -28,13 +28,17 @@ WINDOW = 20
 CLASSES = (
     (re.compile(r"[0-9]+"), float("inf")),
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.2),
+    (re.compile(r"[a-z]+|[A-Z]+"), 3.9),
     (re.compile(r"[0-9A-Z]+|[0-9a-z]+"), 3.6),
     (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.8),
 )
 _CANDIDATE = re.compile(rf"[0-9A-Za-z+/_=-]{{{WINDOW},}}+")
-#: Long strings that are known to be harmless: words without digits, UUIDs, paths and dated names.
+#: Words written together: small letters, then capitalised words or capitals. Random letters change case too often for it.
+_WORDS = r"[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+"
+#: Long strings that are known to be harmless: capitalised words, UUIDs, paths and dated names.
 ALLOWED = re.compile(
-    r"[A-Za-z+/_=-]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}"
+    r"[a-z]*+(?:[A-Z]++[a-z]{2,}+)++[A-Z]*+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    rf"|(?:{_WORDS}[0-9]{{0,4}}[+/_=-]++)++{_WORDS}[0-9]{{0,4}}"
 )
 #: Marks of strings that stand in for a secret.
 PLACEHOLDER = re.compile(r"EXAMPLE|example|xxxxxx|XXXXXX")
