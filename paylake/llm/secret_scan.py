@@ -34,10 +34,12 @@ CLASSES = (
 )
 _CANDIDATE = re.compile(rf"[0-9A-Za-z+/_=-]{{{WINDOW},}}+")
 #: Words written together: small letters, then capitalised words or capitals. Random letters change case too often for it.
-_WORDS = r"[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+"
+_CAPITALISED = r"(?:[A-Z]++[a-z]{2,}+|An|As|At|By|Id|If|In|Is|It|No|Of|On|Or|To|Up)"
+_WORDS = rf"[a-z]*+{_CAPITALISED}*+[A-Z]*+"
 #: Long strings that are known to be harmless: capitalised words, UUIDs, paths and dated names.
 ALLOWED = re.compile(
-    r"[a-z]*+(?:[A-Z]++[a-z]{2,}+)++[A-Z]*+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    rf"[a-z]*+{_CAPITALISED}++[A-Z]*+"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     rf"|(?:{_WORDS}[0-9]{{0,4}}[+/_=-]++)++{_WORDS}[0-9]{{0,4}}"
 )
 #: Marks of strings that stand in for a secret.
