@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions.text import WHITESPACE
+from paylake.operators.joins import broadcast_if_small
 from paylake.plans.checks import CheckFailed, assert_no_violations, star_violations
 from paylake.plans.star import KEY_TYPES, Star, table_row_counts
 from paylake.plans.upserts import merge_names, upsert_known_employees
@@ -85,7 +86,9 @@ def continued_star(records: DataFrame, published: Star) -> Star:
         key, F.col(key).cast(KEY_TYPES[key])) for table, key, natural in DIMENSIONS}
     merged["employees"] = upsert_known_employees(records, published.employees).select(*EMPLOYEE_COLUMNS, "is_new")
     last = published.payroll_records.agg(F.max("payroll_record_id")).first()[0] or 0
-    facts = Star(records, {table: rows.drop("is_new") for table, rows in merged.items()}).payroll_records
+    # Names are few, but Spark can't tell before it has merged them. A shuffle by name would put all records of a year in one task.
+    known = {table: rows.drop("is_new") if table == "employees" else broadcast_if_small(rows.drop("is_new")) for table, rows in merged.items()}
+    facts = Star(records, known).payroll_records
     return Star.of({table: rows.where("is_new").drop("is_new") for table, rows in merged.items()} | {
         FACT_TABLE: facts.withColumn("payroll_record_id", F.col("payroll_record_id") + F.lit(last))})
 

@@ -36,6 +36,17 @@ def test_every_year_is_loaded_once(spark, data_root, tmp_path):
         assert total == star.tables()[table].count()
 
 
+def test_records_of_a_later_year_are_not_gathered_by_name(spark, data_root, tmp_path, capsys):
+    records, root = tasks.records(spark, f"{data_root}/sf0.001"), str(tmp_path / "star")
+    publish.append_records(records.where("fiscal_year = 2024"), root)
+    later = publish.continued_star(records.where("fiscal_year = 2025"), publish.read_loaded_star(spark, root))
+    later.payroll_records.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "LeftOuter" in line]
+    for column in ("agency_name", "title_description", "work_location_borough", "fiscal_year"):
+        own = [line for line in joins if f"[{column}#" in line]
+        assert own and all("BroadcastHashJoin" in line for line in own)
+
+
 def test_names_that_differ_in_spaces_are_merged(spark, folder):
     records = tasks.records(spark, folder)
     rows = tasks.repair_star_names(spark, folder).collect()
