@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.bytetext import PLAIN_WORD, SpanHasher, find_words, lower_ascii, text_slices
+from paylake.llm.bytetext import PLAIN_WORD, SLICE_BYTES, SpanHasher, find_words, lower_ascii, text_slices
 from paylake.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 10
@@ -79,12 +79,25 @@ class Windows:
         return source[index.locate(rows)], window
 
 
+def _word_hashes(hasher: SpanHasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of all words of a shard. Prefix sums take many times the memory of the text, so they cover a slice at a time."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + SLICE_BYTES, side="right")))
+        part = slice(first, last)
+        hashes[part] = hasher.spans(hasher.prefix(data[begin : ends[last - 1]]), starts[part] - begin, ends[part] - begin)
+        first = last
+    return hashes
+
+
 def _scan(batch: pa.RecordBatch, windows: Windows, hasher: SpanHasher) -> Iterator[tuple[int, int, int, list[str], list[tuple[int, int]]]]:
     """Yield (row, words, hit words, item ids, merged byte spans) for every text."""
     for first, end, data, offsets in text_slices(batch, limit=SHARD_BYTES):
         data = lower_ascii(data)
         starts, ends, bounds = find_words(data, offsets, PLAIN_WORD)
-        begin, window = windows.occurrences(hasher.spans(hasher.prefix(data), starts, ends), bounds)
+        begin, window = windows.occurrences(_word_hashes(hasher, data, starts, ends), bounds)
         change = np.zeros(len(starts) + 1, dtype=np.int64)
         np.add.at(change, begin, 1)
         np.add.at(change, begin + windows.widths[window], -1)
