@@ -25,7 +25,8 @@ def _parse(text: Column, dtype: str, fill) -> Column:
 
 def money_text(c: str | Column) -> Column:
     """Raw money text with '$' and ',' removed and white space trimmed (null for missing words)."""
-    return strip_ws(F.translate(na_to_null(_col(c)), "$,", ""))
+    plain = F.replace(F.replace(na_to_null(_col(c)), F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
+    return strip_ws(plain)
 
 
 def clean_money(c: str | Column, fill=0, dtype: str = MONEY_TYPE) -> Column:

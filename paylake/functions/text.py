@@ -53,7 +53,9 @@ def clean_text(c: str | Column, fill: str = "UNKNOWN") -> Column:
     """
     # Every white-space character becomes a plain space (a character map), so a plain trim strips the
     # edges and only values holding a double space need the (slower) regular-expression collapse.
-    spaced = F.trim(F.translate(na_to_null(c), _OTHER_WS, " " * len(_OTHER_WS)))
+    # Most values are plain ASCII and have nothing to map.
+    c = na_to_null(c)
+    spaced = F.trim(F.when(c.rlike("[^ -~]"), F.translate(c, _OTHER_WS, " " * len(_OTHER_WS))).otherwise(c))
     upper = F.upper(spaced)
     collapsed = F.when(F.instr(upper, "  ") > 0, F.regexp_replace(upper, " {2,}", " ")).otherwise(upper)
     return F.coalesce(F.when(~collapsed.isin(TEXT_NULL_WORDS), collapsed), F.lit(fill))
