@@ -37,26 +37,32 @@ def with_extract_names(df: DataFrame) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+# Lines are dealt to tasks in blocks of at most 2 ** BLOCK_BITS, which are small beside a split of a large file.
+BLOCK_BITS = 14
+
+
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Records (column record) of lines (file, split, place, line) whose quoted texts may hold line breaks.
 
-    A line starts inside a quoted text if an odd number of quotes stands before it in its file. Quotes are counted per split
-    first; a running total over the splits then tells each one how it begins, so splits are cut into records side by side."""
-    own = Window.partitionBy("file", "split").orderBy("place")
-    splits_before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    A line starts inside a quoted text if an odd number of quotes stands before it in its file. Quotes are counted per block of
+    lines first; a running total over the blocks then tells each one how it begins, so blocks are cut into records side by side."""
+    block = ["file", "split", "block"]
+    lines = lines.withColumn("block", F.shiftright("place", BLOCK_BITS))
+    own = Window.partitionBy(*block).orderBy("place")
+    blocks_before = Window.partitionBy("file").orderBy("split", "block").rowsBetween(Window.unboundedPreceding, -1)
     before = lambda value, window: F.coalesce(F.sum(value).over(window), F.lit(0))
     quotes = _quotes("line") % 2
 
-    # Which lines begin a record depends on how the split begins; both cases are counted.
-    counted = lines.select("file", "split", quotes.alias("odd"), before(quotes, own.rowsBetween(Window.unboundedPreceding, -1)).alias("seen"))
-    splits = counted.groupBy("file", "split").agg(
+    # Which lines begin a record depends on how the block begins; both cases are counted.
+    counted = lines.select(*block, quotes.alias("odd"), before(quotes, own.rowsBetween(Window.unboundedPreceding, -1)).alias("seen"))
+    blocks = counted.groupBy(*block).agg(
         F.sum("odd").alias("quotes"), F.count_if(F.col("seen") % 2 == 0).alias("if_outside"), F.count_if(F.col("seen") % 2 == 1).alias("if_inside"))
-    splits = splits.withColumn("start", before("quotes", splits_before) % 2)
+    blocks = blocks.withColumn("start", before("quotes", blocks_before) % 2)
     begun = F.when(F.col("start") == 0, F.col("if_outside")).otherwise(F.col("if_inside"))
-    splits = splits.withColumn("begun", begun).select("file", "split", "start", before("begun", splits_before).alias("earlier"))
+    blocks = blocks.withColumn("begun", begun).select(*block, "start", before("begun", blocks_before).alias("earlier"))
 
-    # One row per split, a list that Spark holds to plan the scan anyway.
-    placed = lines.join(F.broadcast(splits), ["file", "split"])
+    # One short row per block, some thousands for a hundred million lines.
+    placed = lines.join(F.broadcast(blocks), block)
     placed = placed.withColumn("inside", (F.col("start") + before(quotes, own.rowsBetween(Window.unboundedPreceding, -1))) % 2)
     placed = placed.withColumn("number", F.col("earlier") + F.sum(1 - F.col("inside")).over(own.rowsBetween(Window.unboundedPreceding, 0)))
     alone = (F.col("inside") == 0) & (quotes == 0)

@@ -2,12 +2,14 @@
 
 import csv
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from paylake.plans import cleaning
 from paylake.schemas import RAW_DATA_COLUMNS
+from paylake.sources import raw
 from paylake.sources.raw import read_raw_csv
 
 HEADERS = ["Fiscal Year", "Payroll Number", "Agency Name", "Last Name", "First Name", "Mid Init", "Agency Start Date",
@@ -88,6 +90,21 @@ def test_one_large_file_is_read_in_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_one_split_is_cut_into_records_by_many_tasks(spark, tmp_path, monkeypatch):
+    """Made-up rows, some with a line break inside a text that spans two blocks of lines."""
+    monkeypatch.setattr(raw, "BLOCK_BITS", 5, raising=False)
+    rows = [["2024", str(k), "DEPT\n" * (k % 7 == 0) + "A", *["x"] * 14] for k in range(3000)]
+    with open(tmp_path / "part.csv", "w", newline="") as fh:
+        csv.writer(fh).writerows([HEADERS, *rows])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = read_raw_csv(spark, str(tmp_path / "part.csv")).select("payroll_number", "agency_name", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted((int(r["payroll_number"]), r["agency_name"]) for r in got) == [(int(row[1]), row[2]) for row in rows]
+    assert max(Counter(r["task"] for r in got).values()) < len(rows) / 2
+
+
 @pytest.mark.parametrize("text, reason", [('"a', "inside a quoted text"), (None, "different headers")])
 def test_malformed_files_stop_the_job(spark, tmp_path, text, reason):
     (tmp_path / "a.csv").write_text("Fiscal Year,Mid Init\n2024,b\n" + (f"2024,{text}\n" if text else ""))
