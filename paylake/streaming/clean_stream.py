@@ -86,10 +86,12 @@ def write_totals(rows: DataFrame, path: str) -> None:
 
 
 # The memory of rows seen is kept on the executors' disks, and only its changes go to the checkpoint.
-STATE_CONF = {
+STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a method of more than 8,000 bytes, and cleaning a row in one generated method takes twice that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -102,8 +104,8 @@ def run_clean_stream(spark: SparkSession, landing_glob: str, target_root: str, t
               .foreachBatch(lambda rows, batch_id: write_new_rows(rows, batch_id, target_root, totals_root))
               .option("checkpointLocation", checkpoint_location)
               .trigger(availableNow=True))
-    earlier = {key: spark.conf.get(key, None) for key in STATE_CONF}
-    for key, value in STATE_CONF.items():
+    earlier = {key: spark.conf.get(key, None) for key in STREAM_CONF}
+    for key, value in STREAM_CONF.items():
         spark.conf.set(key, value)
     try:
         query = stream.start()

@@ -51,3 +51,18 @@ def test_a_restarted_stream_writes_each_row_once(spark, tmp_path, monkeypatch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     sums = {(r["fiscal_year"], r["agency_name"]): r["record_count"] for r in read_stream_totals(spark, totals).collect()}
     assert sums == {(2024, "DEPT A"): 1, (2024, "DEPT B"): 1, (2025, "DEPT A"): 1}
+
+
+def test_rows_are_cleaned_in_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    _batch(spark, [A, B], "FY2024-R01").write.parquet(f"{tmp_path}/landing/1")
+    limits, write = [], clean_stream.write_new_rows
+
+    def noted(rows, *args):
+        limits.append(int(rows.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        write(rows, *args)
+
+    monkeypatch.setattr(clean_stream, "write_new_rows", noted)
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    run_clean_stream(spark, f"{tmp_path}/landing/*/*.parquet", *(f"{tmp_path}/{name}" for name in ("cleaned", "totals", "checkpoint")))
+    assert limits and max(limits) <= 8000
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
