@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paylake.functions.text import _col, na_to_null, strip_ws
+from paylake.functions.text import _col, strip_ws
 
 PLACEHOLDER_FROM = "2100-01-01"
 
 
+def parse_date(c: str | Column) -> Column:
+    """A date's text, white space around it ignored, as a date; null if it is none."""
+    c = _col(c)
+    return F.coalesce(*[
+        F.when(text.rlike(pattern), F.try_to_date(text, spelling))
+        for text in (c, strip_ws(c))
+        for pattern, spelling in ((r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"), (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"))])
+
+
+def drop_placeholder(date: str | Column) -> Column:
+    date = _col(date)
+    return F.when(date < F.lit(PLACEHOLDER_FROM).cast("date"), date)
+
+
 def clean_date(c: str | Column) -> Column:
-    text = strip_ws(na_to_null(_col(c)))
-    us = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "M/d/yyyy"))
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, "yyyy-M-d"))
-    parsed = F.coalesce(us, iso)
-    return F.when(parsed < F.lit(PLACEHOLDER_FROM).cast("date"), parsed)
+    return drop_placeholder(parse_date(c))

@@ -16,28 +16,34 @@ def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_PATTERN)
 
 
-def _parse(text: Column, dtype: str, fill) -> Column:
+def parse_number(text: str | Column, dtype: str, fill=0) -> Column:
+    """A number's text, white space around it ignored, as an exact number; missing or unreadable gives ``fill``."""
     # The pattern guard keeps words Spark would otherwise read (Infinity, NaN, 12d) out of the cast.
-    parsed = F.when(is_decimal_text(text), text.try_cast(dtype))
-    fill_col = F.lit(fill).cast(dtype)
-    return F.coalesce(parsed, fill_col) if fill is not None else parsed
+    # Few numbers stand between white space, so only texts that are no number as they are get trimmed.
+    text = _col(text)
+    parsed = [F.when(is_decimal_text(t), t.try_cast(dtype)) for t in (text, strip_ws(text))]
+    return F.coalesce(*parsed, *([] if fill is None else [F.lit(fill).cast(dtype)]))
+
+
+def unmarked_money(c: str | Column) -> Column:
+    """Raw money text with '$' and ',' removed."""
+    return F.replace(F.replace(_col(c), F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
 
 
 def money_text(c: str | Column) -> Column:
     """Raw money text with '$' and ',' removed and white space trimmed (null for missing words)."""
-    plain = F.replace(F.replace(na_to_null(_col(c)), F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
-    return strip_ws(plain)
+    return strip_ws(unmarked_money(na_to_null(_col(c))))
 
 
 def clean_money(c: str | Column, fill=0, dtype: str = MONEY_TYPE) -> Column:
     """Raw money text to an exact amount rounded half up to cents; missing or unreadable gives ``fill``."""
-    # Null words ('', 'nan', 'None', ...) fail the number pattern, so they fall to ``fill`` as well.
-    return _parse(money_text(c), dtype, fill)
+    # Missing-value and null words ('', 'nan', 'None', ...) fail the number pattern, so they fall to ``fill`` as well.
+    return parse_number(unmarked_money(c), dtype, fill)
 
 
 def clean_hours(c: str | Column, fill=0, dtype: str = HOURS_TYPE) -> Column:
     """Raw hours text to a number rounded half up to 2 places; anything unreadable gives ``fill``."""
-    return _parse(strip_ws(na_to_null(_col(c))), dtype, fill)
+    return parse_number(c, dtype, fill)
 
 
 def safe_share(numerator: Column, denominator: Column) -> Column:

@@ -45,26 +45,39 @@ def na_to_null(c: str | Column, tokens: list[str] = NA_TOKENS) -> Column:
     return F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
 
 
+def plain_text(c: str | Column) -> Column:
+    """A raw value trimmed, upper-cased and with inner white space collapsed to one space; null for a missing-value word."""
+    # Every white-space character becomes a plain space (a character map) before spaces are collapsed.
+    # Most values are plain ASCII with single spaces and have nothing to map or collapse.
+    c = _col(c)
+    collapsed = F.regexp_replace(F.translate(c, _OTHER_WS, " " * len(_OTHER_WS)), " {2,}", " ")
+    return F.when(~c.isin(NA_TOKENS), F.upper(F.trim(F.when(c.rlike("[^ -~]|  "), collapsed).otherwise(c))))
+
+
+def fill_text(plain: str | Column, fill: str = "UNKNOWN") -> Column:
+    """``fill`` in place of a plain text that is null, empty or a null word (NAN, NONE, NULL)."""
+    plain = _col(plain)
+    return F.coalesce(F.when(~plain.isin(TEXT_NULL_WORDS), plain), F.lit(fill))
+
+
 def clean_text(c: str | Column, fill: str = "UNKNOWN") -> Column:
     """First-pass text cleaning of a raw value.
 
     Null or a missing-value word gives ``fill``; otherwise trim, upper-case and collapse inner white
     space to one space; an empty result or a null word (NAN, NONE, NULL) gives ``fill``.
     """
-    # Every white-space character becomes a plain space (a character map), so a plain trim strips the
-    # edges and only values holding a double space need the (slower) regular-expression collapse.
-    # Most values are plain ASCII and have nothing to map.
-    c = na_to_null(c)
-    spaced = F.trim(F.when(c.rlike("[^ -~]"), F.translate(c, _OTHER_WS, " " * len(_OTHER_WS))).otherwise(c))
-    upper = F.upper(spaced)
-    collapsed = F.when(F.instr(upper, "  ") > 0, F.regexp_replace(upper, " {2,}", " ")).otherwise(upper)
-    return F.coalesce(F.when(~collapsed.isin(TEXT_NULL_WORDS), collapsed), F.lit(fill))
+    return fill_text(plain_text(c), fill)
+
+
+def fill_middle_initial(plain: str | Column) -> Column:
+    """Blank in place of a plain middle initial that is missing or spelled UNKNOWN."""
+    plain = _col(plain)
+    return F.coalesce(F.when(~plain.isin([*TEXT_NULL_WORDS, "UNKNOWN"]), plain), F.lit(""))
 
 
 def clean_middle_initial(c: str | Column) -> Column:
     """Middle initial: cleaned like other text, blank instead of UNKNOWN when missing."""
-    cleaned = clean_text(c)
-    return F.when(cleaned == "UNKNOWN", F.lit("")).otherwise(cleaned)
+    return fill_middle_initial(plain_text(c))
 
 
 def second_pass_text(c: str | Column, blank_unknown: bool = False) -> Column:

@@ -1,6 +1,6 @@
 """Cleaning the raw payroll extract into typed payroll records.
 
-One ``select`` does all the per-row work (one whole-stage-codegen stage, no UDF): missing-value words
+A few projections do all the per-row work (built-in functions, no UDF): missing-value words
 become null, the study years are kept, text is normalized, money, hours and dates are parsed, totals
 and shares derived. Exact duplicates are then removed with one ``distinct`` (a partial aggregate on
 the map side first, so a heavily repeated row is collapsed before the shuffle).
@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.dates import clean_date
-from paylake.functions.numeric import clean_hours, clean_money, safe_share
-from paylake.functions.text import clean_middle_initial, clean_text, na_to_null, strip_ws
+from paylake.functions.dates import clean_date, drop_placeholder, parse_date
+from paylake.functions.numeric import clean_hours, clean_money, parse_number, safe_share, unmarked_money
+from paylake.functions.text import clean_middle_initial, clean_text, fill_middle_initial, fill_text, na_to_null, plain_text, strip_ws
 from paylake.schemas import (
     CLEANED_COLUMNS, HOURS_TYPE, MONEY_TYPE, NEGATIVE_CHECK_COLUMNS, PROFILE_NUMERIC_COLUMNS, STUDY_YEARS,
 )
@@ -37,7 +37,7 @@ CLEANED_TEXT = ["agency_name", "last_name", "first_name", "middle_initial", "wor
 
 def fiscal_year_int(c: str = "fiscal_year"):
     """Fiscal year text read as an integer (white space around ignored); unreadable gives null."""
-    return strip_ws(na_to_null(F.col(c))).try_cast("int")
+    return F.coalesce(F.col(c).try_cast("int"), strip_ws(c).try_cast("int"))
 
 
 def clean_year_filter(extract: DataFrame, years=STUDY_YEARS) -> DataFrame:
@@ -93,16 +93,21 @@ def derive_shares(extract: DataFrame) -> DataFrame:
 def clean_rows(extract: DataFrame, years=STUDY_YEARS, drop_negative: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned rows of the kept years before duplicate removal (20 columns, shares as doubles), with the
     columns in ``keep`` as they were delivered."""
-    kept = clean_year_filter(extract, years)
-    typed = kept.select(
+    # A value is worked out in steps, each a projection of its own: an expression that uses another one twice computes it twice.
+    plain = clean_year_filter(extract, years).select(
         fiscal_year_int().alias("fiscal_year"),
-        *[clean_text(src).alias(dst) for dst, src in TEXT_SOURCES.items()],
-        clean_middle_initial("mid_init").alias("middle_initial"),
-        clean_date("agency_start_date").alias("agency_start_date"),
-        *[clean_money(src).alias(dst) for dst, src in MONEY_SOURCES.items()],
-        *[clean_hours(src).alias(dst) for dst, src in HOURS_SOURCES.items()],
+        *[plain_text(src).alias(dst) for dst, src in TEXT_SOURCES.items()],
+        plain_text("mid_init").alias("middle_initial"),
+        parse_date("agency_start_date").alias("agency_start_date"),
+        *[unmarked_money(src).alias(dst) for dst, src in MONEY_SOURCES.items()],
+        *[F.col(src).alias(dst) for dst, src in HOURS_SOURCES.items()],
         *keep,
     )
+    typed = plain.withColumns({
+        **{c: fill_text(c) for c in TEXT_SOURCES}, "middle_initial": fill_middle_initial("middle_initial"),
+        "agency_start_date": drop_placeholder("agency_start_date"),
+        **{c: parse_number(c, MONEY_TYPE) for c in MONEY_SOURCES}, **{c: parse_number(c, HOURS_TYPE) for c in HOURS_SOURCES},
+    })
     if drop_negative:
         typed = drop_negative_rows(typed)
     comp, hours = _totals()

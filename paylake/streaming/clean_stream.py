@@ -1,8 +1,8 @@
 """Clean the payroll extract as it lands, batch after batch, and keep running overtime totals.
 
 Landed extract files are read with ``readStream`` (oldest first, ``maxFilesPerTrigger`` per micro-batch) and cleaned
-exactly as the batch cleaning job does. ``dropDuplicates`` remembers every cleaned row in its state store, on disk, so a
-micro-batch looks up its own rows only and reads nothing that was written before. ``foreachBatch`` then writes the new
+exactly as the batch cleaning job does. ``dropDuplicates`` remembers every cleaned row by its SHA-256 in its state store, on
+disk, so a micro-batch looks up its own rows only and reads nothing that was written before. ``foreachBatch`` then writes the new
 rows to ``<target>/batch-<id>/attempt-<uuid>`` (sorted by fiscal year, so Parquet statistics skip other years), and
 their per-(fiscal year, agency) count and sums to ``<totals>/batch-<id>/attempt-<uuid>``.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,6 +85,17 @@ def write_totals(rows: DataFrame, path: str) -> None:
     ).write.mode("errorifexists").parquet(path)
 
 
+# Totals and shares follow from a row's other values, so they tell no rows apart.
+DERIVED_COLUMNS = ["total_compensation", "overtime_pay_share", "total_hours", "overtime_hours_share"]
+
+
+def row_digest() -> Column:
+    """The SHA-256 of a cleaned row's values: 32 bytes to remember instead of several hundred."""
+    # Cleaned texts hold no separator controls (they count as white space), so these two keep values and nulls apart.
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\x1e")) for c in CLEANED_COLUMNS if c not in DERIVED_COLUMNS]
+    return F.unhex(F.sha2(F.concat_ws("\x1f", *values), 256))
+
+
 # The memory of rows seen is kept on the executors' disks, and only its changes go to the checkpoint.
 STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -100,19 +111,22 @@ def run_clean_stream(spark: SparkSession, landing_glob: str, target_root: str, t
     """Process every landed file not yet processed, micro-batch by micro-batch, then stop."""
     landed = (spark.readStream.schema(_extract_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing_glob))
-    stream = (clean_rows(landed, years).dropDuplicates(CLEANED_COLUMNS).writeStream
+    cleaned = clean_rows(landed, years).withColumn("row_digest", row_digest())
+    stream = (cleaned.dropDuplicates(["row_digest"]).drop("row_digest").writeStream
               .foreachBatch(lambda rows, batch_id: write_new_rows(rows, batch_id, target_root, totals_root))
               .option("checkpointLocation", checkpoint_location)
               .trigger(availableNow=True))
-    earlier = {key: spark.conf.get(key, None) for key in STREAM_CONF}
-    for key, value in STREAM_CONF.items():
+    # Files of a delivery are alike, and those of the study years take the most work: small tasks spread them over all cores.
+    conf = STREAM_CONF | {"spark.sql.files.minPartitionNum": str(8 * spark.sparkContext.defaultParallelism)}
+    earlier = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
         spark.conf.set(key, value)
     try:
-        query = stream.start()
+        # Files are dealt to tasks by the settings that hold while the stream runs.
+        stream.start().awaitTermination()
     finally:
         for key, value in earlier.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    query.awaitTermination()
 
 
 def read_stream_cleaned(spark: SparkSession, target_root: str) -> DataFrame:

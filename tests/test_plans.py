@@ -37,6 +37,16 @@ def test_cleaning_has_no_python_udf(spark, sf001):
     assert found and int(found.group(1)) >= 1
 
 
+def test_cleaning_works_out_each_text_once(spark, sf001):
+    rows = cleaning.clean_rows(read_extract(spark, sf001))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        text = rows._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert text.count("upper(") == len(cleaning.CLEANED_TEXT)
+
+
 def test_question_reads_only_needed_fact_columns(published):
     text = plan_text(sq.agency_overtime_spend(published))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)

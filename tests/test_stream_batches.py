@@ -66,3 +66,34 @@ def test_rows_are_cleaned_in_methods_that_the_jvm_compiles(spark, tmp_path, monk
     run_clean_stream(spark, f"{tmp_path}/landing/*/*.parquet", *(f"{tmp_path}/{name}" for name in ("cleaned", "totals", "checkpoint")))
     assert limits and max(limits) <= 8000
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
+
+
+def test_a_row_is_remembered_in_few_bytes(spark, tmp_path):
+    # Made-up rows with a missing-value word in one text or the other; the last one is the first with a longer name.
+    rows = [A[:3] + ("#N/A", "ANN") + A[5:], A[:3] + ("ANN", "#N/A") + A[5:], A[:3] + ("#N/A N/A", "ANN" * 200) + A[5:]]
+    rows = [r[:3] + (r[3].replace("#N/A", " #n/a"), r[4].replace("#N/A", " #n/a")) + r[5:] for r in rows]
+    _batch(spark, rows + rows, "FY2024-R01").write.parquet(f"{tmp_path}/landing/1")
+    run_clean_stream(spark, f"{tmp_path}/landing/*/*.parquet", *(f"{tmp_path}/{name}" for name in ("cleaned", "totals", "checkpoint")))
+    got = read_stream_cleaned(spark, f"{tmp_path}/cleaned")
+    assert got.count() == 3 and got.where("last_name is null or first_name is null").count() == 3
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, clean_stream.STREAM_CONF[provider])
+    try:
+        keys = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").select("key.*")
+        assert keys.count() == 3 and {len(key) for row in keys.collect() for key in row} == {32}
+    finally:
+        spark.conf.unset(provider)
+
+
+def test_files_of_a_delivery_are_dealt_to_many_tasks(spark, tmp_path, monkeypatch):
+    _batch(spark, [A, B, C] * 40, "FY2024-R01").repartition(24).write.parquet(f"{tmp_path}/landing/1")
+    parts, clean = [], clean_stream.write_new_rows
+
+    def noted(rows, *args):
+        parts.append(spark.read.parquet(f"{tmp_path}/landing/1").rdd.getNumPartitions())
+        clean(rows, *args)
+
+    monkeypatch.setattr(clean_stream, "write_new_rows", noted)
+    run_clean_stream(spark, f"{tmp_path}/landing/*/*.parquet", *(f"{tmp_path}/{name}" for name in ("cleaned", "totals", "checkpoint")),
+                     max_files_per_trigger=24)
+    assert parts == [24] and spark.read.parquet(f"{tmp_path}/landing/1").rdd.getNumPartitions() < 24
